@@ -87,8 +87,10 @@ def _key_part(x):
         return (1, "")
     if isinstance(x, bool):
         return (0, str(int(x)))
-    if isinstance(x, (int, float)):
-        return (0, f"{float(x):.6e}")
+    if isinstance(x, int):
+        return (0, x)
+    if isinstance(x, float):
+        return (0, float(f"{x:.9g}"))
     if isinstance(x, dt.date):
         s = str(x)
         return (0, s + " 00:00:00" if len(s) == 10 else s)

@@ -46,13 +46,17 @@ def read_layouts(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in TRIP_LAYOUTS]
 
 
-def union_conformed(layouts: Sequence[DataFrame], keep: Sequence[str] = ("file_id",)) -> DataFrame:
-    """UNION ALL of the conformed layouts, absent columns filled with NULL."""
+def all_trip_rows(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Every stored row of every layout (superseded files too), conformed, ``file_id`` kept.
+
+    Selecting ``columns`` first lets each layout's scan read only those.
+    """
     parts = []
-    for df in layouts:
-        c = conform(df)
-        parts.append(align(c, BRONZE_TYPES, keep_extra=False).select(
-            "*", *[c[k] for k in keep if k in c.columns]))
+    for df in read_layouts(spark, data_dir):
+        c = align(conform(df), BRONZE_TYPES)
+        parts.append(c.select(*columns) if columns else c)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
