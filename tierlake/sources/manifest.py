@@ -39,7 +39,7 @@ def period_frame(spark: SparkSession, first: str, last: str) -> DataFrame:
     start = dt.date.fromisoformat(first + "-01")
     end = dt.date.fromisoformat(last + "-01")
     months = F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("interval 1 month")))
-    return spark.range(1).select(F.date_format(months, "yyyy-MM").alias("period"))
+    return spark.range(1).select(months.alias("m")).select(F.date_format("m", "yyyy-MM").alias("period"))
 
 
 def published(manifest: DataFrame) -> DataFrame:
