@@ -281,7 +281,7 @@ GROUP BY 1, 2 ORDER BY 1, 2
 """
 
 
-def mean_by_hour_of_day_report(spark: SparkSession, data_dir: str, month: str = "2023-05") -> DataFrame:
+def mean_passengers_by_hour_of_day(spark: SparkSession, data_dir: str, month: str = "2023-05") -> DataFrame:
     """Mean passenger count per hour of day over a whole month, each trip weighing once."""
     return mean_by_hour_of_day(analysed_trips(spark, data_dir), month=month)
 
@@ -317,6 +317,11 @@ def monthly_mean_amount_of(trips: DataFrame) -> DataFrame:
     return mean_by_group(trips, "year_month", "total_amount", "avg_total_amount")
 
 
+def monthly_mean_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean total amount per pickup month, the published monthly answer, ordered by month."""
+    return monthly_mean_amount_of(analysed_trips(spark, data_dir)).orderBy("year_month")
+
+
 MONTHLY_MEAN_AMOUNT_SQL = ANALYSED_TRIPS_CTE + f"""
 SELECT year_month, {exact_mean_2dp_sql('total_amount')} AS avg_total_amount
 FROM analysed GROUP BY year_month ORDER BY year_month
