@@ -165,12 +165,13 @@ class Lake:
     def log_path(self, layer: str, table: str) -> str:
         return f"{self.root}/_loads/{layer}/{table}"
 
-    def log_load(self, layer: str, table: str, period: str, file_id: int, row_count: int) -> None:
-        """Record that a period's partition was committed from a file (appended after commit)."""
-        row = self.spark.createDataFrame(
-            [(period, int(file_id), int(row_count))], "period string, file_id bigint, row_count bigint"
+    def log_loads(self, layer: str, table: str, entries: list[tuple[str, int, int]]) -> None:
+        """Record committed (period, file_id, row_count) entries; appended after the commit."""
+        rows = self.spark.createDataFrame(
+            [(p, int(f), int(n)) for p, f, n in entries],
+            "period string, file_id bigint, row_count bigint",
         ).withColumn("loaded_at", F.current_timestamp())
-        row.coalesce(1).write.mode("append").parquet(self.log_path(layer, table))
+        rows.coalesce(1).write.mode("append").parquet(self.log_path(layer, table))
 
     def loaded_files(self, layer: str, table: str) -> dict[str, int]:
         """Latest committed ``{period: file_id}`` of a table, from its load log."""

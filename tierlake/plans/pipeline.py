@@ -61,6 +61,21 @@ class TripSource:
     def from_dir(cls, spark: SparkSession, data_dir: str) -> "TripSource":
         return cls(read_manifest(spark, data_dir), read_layouts(spark, data_dir))
 
+    @classmethod
+    def from_landing(cls, spark: SparkSession, manifest: DataFrame, landed: DataFrame) -> "TripSource":
+        """Read back landed copies: one scan per landed file, each with its own schema.
+
+        ``landed`` rows: period, file_id, landed_path (NULL when the copy failed).
+        The plan has one scan per loaded file, which is one per period.
+        """
+        layouts = []
+        for r in landed.filter(F.col("landed_path").isNotNull()).collect():
+            df = spark.read.parquet(r.landed_path).withColumn("file_id", F.lit(r.file_id).cast("bigint"))
+            layouts.append(df)
+        if not layouts:
+            raise ValueError("nothing was landed")
+        return cls(manifest, layouts)
+
     def as_of(self, moment: dt.datetime) -> "TripSource":
         """The source as it was known at ``moment``: later publications not yet seen."""
         m = self.manifest.withColumn(
@@ -81,37 +96,57 @@ class TripSource:
 # ---------------------------------------------------------------- bronze
 
 
+# Most source rows one bronze commit may hold; small periods share a commit.
+MAX_ROWS_PER_COMMIT = 50_000_000
+
+
+def commit_batches(rows: list, max_rows: int) -> list[list]:
+    """Group periods, in order, into commits of at most ``max_rows`` rows (one period may exceed it)."""
+    batches: list[list] = []
+    size = 0
+    for r in rows:
+        if batches and size + r.row_count <= max_rows:
+            batches[-1].append(r)
+            size += r.row_count
+        else:
+            batches.append([r])
+            size = r.row_count
+    return batches
+
+
 def load_bronze(
     lake: Lake, source: TripSource, first: str = LOAD_FIRST, last: str = LOAD_LAST,
-    resume: bool = True,
+    resume: bool = True, max_rows_per_commit: int = MAX_ROWS_PER_COMMIT,
 ) -> DataFrame:
     """Load the current file of each period of ``first..last`` into bronze.
 
+    Periods are committed in batches, each one dynamic-overwrite write that
+    replaces exactly its periods, then recorded in the load log.  With
+    ``resume``, periods whose logged file is already the current one are
+    skipped, so a restart after a stop loads only what was not committed.
+
     Returns one row per period: period, file_id, status ('ok', 'empty' or
     'missing') and rows_loaded (bronze rows of that period after the load).
     Missing and empty periods are reported, not fatal.
     """
     spark = lake.spark
     files = current_file_map(source.manifest, first, last)
-    counts = source.file_row_counts(list(files)) if files else spark.createDataFrame(
-        [], "file_id bigint, row_count bigint")
-    counts = spark.createDataFrame(counts.collect(), "file_id bigint, row_count bigint")
+    schema = "file_id bigint, row_count bigint"
+    counts = source.file_row_counts(list(files)).collect() if files else []
+    counts = spark.createDataFrame(counts, schema)
     status = period_status(spark, source.manifest, counts, first, last).collect()
-    done = lake.loaded_files(*BRONZE) if resume else {}
-    for row in sorted(status, key=lambda r: r.period):
-        if row.status != "ok":
-            continue
-        if resume and done.get(row.period) == row.file_id and lake.exists(*BRONZE):
-            continue
-        rows = bronze_of_files(source.layouts, {row.file_id: row.period})
+    done = lake.loaded_files(*BRONZE) if resume and lake.exists(*BRONZE) else {}
+    pending = [r for r in sorted(status, key=lambda r: r.period)
+               if r.status == "ok" and done.get(r.period) != r.file_id]
+    for batch in commit_batches(pending, max_rows_per_commit):
+        rows = bronze_of_files(source.layouts, {r.file_id: r.period for r in batch})
         lake.replace_partitions(rows, *BRONZE, "source_period")
-        lake.log_load(*BRONZE, row.period, row.file_id, row.row_count)
+        lake.log_loads(*BRONZE, [(r.period, r.file_id, r.row_count) for r in batch])
+    loaded_rows: dict[str, int] = {}
     if lake.exists(*BRONZE):
         lake.register(*BRONZE, partitioned=True)
         loaded = lake.read(*BRONZE).groupBy("source_period").agg(F.count(F.lit(1)).alias("n"))
         loaded_rows = {r.source_period: r.n for r in loaded.collect()}
-    else:
-        loaded_rows = {}
     report = [
         (r.period, r.file_id, r.status, int(loaded_rows.get(r.period, 0)) if r.status == "ok" else 0)
         for r in status
