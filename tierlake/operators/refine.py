@@ -67,6 +67,11 @@ def month_ranges(months: Iterable[str]) -> list[tuple[dt.datetime, dt.datetime]]
     return ranges
 
 
+def ntz_literal(moment: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal built from text, so no session time zone shifts it."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def pickup_range_predicate(ts_col: str, months: Iterable[str]) -> Column:
     """Timestamp range predicate equivalent to ``year_month(ts) IN months``.
 
@@ -75,7 +80,7 @@ def pickup_range_predicate(ts_col: str, months: Iterable[str]) -> Column:
     scan skip row groups and, on a table partitioned by time, whole files.
     """
     preds = [
-        (F.col(ts_col) >= F.lit(s).cast("timestamp_ntz")) & (F.col(ts_col) < F.lit(e).cast("timestamp_ntz"))
+        (F.col(ts_col) >= ntz_literal(s)) & (F.col(ts_col) < ntz_literal(e))
         for s, e in month_ranges(months)
     ]
     out = preds[0]

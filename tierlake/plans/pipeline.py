@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tierlake.functions.timekeys import year_month
 from tierlake.operators.metrics import mean_by_date_hour, mean_by_group
 from tierlake.operators.quality import quarantine_reason
-from tierlake.operators.refine import keep_months
+from tierlake.operators.refine import keep_months, ntz_literal
 from tierlake.plans.common_sql import ANALYSED_TRIPS_CTE, exact_mean_2dp_sql
 from tierlake.plans.lake import Lake
 from tierlake.sources.manifest import current_file_map, period_status
@@ -80,7 +80,7 @@ class TripSource:
         """The source as it was known at ``moment``: later publications not yet seen."""
         m = self.manifest.withColumn(
             "published_at",
-            F.when(F.col("published_at") <= F.lit(moment).cast("timestamp_ntz"), F.col("published_at")),
+            F.when(F.col("published_at") <= ntz_literal(moment), F.col("published_at")),
         )
         return TripSource(m, self.layouts)
 
