@@ -214,20 +214,43 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(schema_drift_of(schemas), SCHEMA_DRIFT_COLUMNS)
 
 
+def _distinct_key(field: T.StructField):
+    """A text form of a value that is equal exactly when the values are.
+
+    Doubles compare numerically (-0.0 becomes 0.0; every NaN prints as NaN);
+    timestamps keep microseconds; strings are kept as they are.
+    """
+    c = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+        c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+    return c.cast("string")
+
+
 def column_profile_of(table_name: str, df: DataFrame) -> DataFrame:
-    cols = [c for c in df.columns if c.lower() != "tags"]
-    stats = df.agg(
-        F.count(F.lit(1)).alias("row_count"),
-        *[(F.count(F.lit(1)) - F.count(F.col(f"`{c}`"))).alias(f"n{i}") for i, c in enumerate(cols)],
-        *[F.count_distinct(F.col(f"`{c}`")).alias(f"d{i}") for i, c in enumerate(cols)],
-    )
-    per_col = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("null_count"),
-                 F.col(f"d{i}").alias("distinct_count"))
-        for i, c in enumerate(cols)
+    """Row count, NULL count and exact distinct count of each column (arrays excluded).
+
+    NULL counts come from one plain aggregate.  Distinct counts stack every
+    value as a narrow (column, value) pair, deduplicate the pairs (partial
+    aggregation per task first) and count per column: two shuffles of
+    distinct pairs instead of one wide grouping key per column.
+    """
+    fields = [f for f in df.schema.fields if f.name.lower() != "tags"
+              and not isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType))]
+    names = [f.name for f in fields]
+    counts = df.agg(F.count(F.lit(1)).alias("row_count"),
+                    *[F.count(F.col(f"`{n}`")).alias(f"c{i}") for i, n in enumerate(names)]).first()
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), _distinct_key(f).alias("v")) for i, f in enumerate(fields)
     ]))
-    return stats.select(F.lit(table_name).alias("table_name"), "row_count", per_col.alias("p")).select(
-        "table_name", "p.column_name", "row_count", "p.null_count", "p.distinct_count")
+    distinct = (df.select(pairs.alias("p")).select("p.i", "p.v").filter(F.col("v").isNotNull())
+                .distinct().groupBy("i").agg(F.count(F.lit(1)).alias("distinct_count")))
+    spark = df.sparkSession
+    stats = spark.createDataFrame(
+        [(i, n, counts["row_count"], counts["row_count"] - counts[f"c{i}"]) for i, n in enumerate(names)],
+        "i int, column_name string, row_count bigint, null_count bigint")
+    return stats.join(distinct, "i", "left").select(
+        F.lit(table_name).alias("table_name"), "column_name", "row_count", "null_count",
+        F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count"))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
