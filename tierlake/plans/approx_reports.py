@@ -67,16 +67,13 @@ def approx_median_duration_by_zone(spark: SparkSession, data_dir: str) -> DataFr
 def heavy_hitters_of(keys: DataFrame, key: str, share: float = 0.01) -> DataFrame:
     """Keys holding at least ``share`` of all non-NULL keys, with their counts.
 
-    One scan: a rollup yields every key's count and the grand total together
-    (partial aggregation keeps a hot key to one row per task).  The single
-    total row is then broadcast, a size known to be one.
+    One aggregation gives every key's count with map-side partial
+    aggregation (a hot key costs one row per task); the total is a scalar
+    subquery over those per-key counts, so no row-level data is read twice.
     """
-    counted = keys.filter(F.col(key).isNotNull()).rollup(key).agg(
-        F.count(F.lit(1)).alias("est_trips"), F.grouping_id().alias("g"))
-    total = counted.filter(F.col("g") == 1).select(F.col("est_trips").alias("n_total"))
-    per_key = counted.filter(F.col("g") == 0).drop("g")
-    joined = per_key.join(F.broadcast(total), how="inner", on=F.lit(True))
-    return joined.filter(F.col("est_trips") >= F.lit(share) * F.col("n_total")).select(key, "est_trips")
+    counted = keys.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("est_trips"))
+    total = counted.select(F.sum("est_trips")).scalar()
+    return counted.filter(F.col("est_trips") >= F.lit(share) * total).select(key, "est_trips")
 
 
 def approx_heavy_hitter_zones(spark: SparkSession, data_dir: str) -> DataFrame:

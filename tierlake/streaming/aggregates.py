@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tierlake.functions.money import exact_mean_2dp
 from tierlake.functions.timekeys import wall_clock_date, year_month
+from tierlake.operators.joins import bounded_broadcast
 
 PICKUP = "tpep_pickup_datetime"
 
@@ -63,7 +64,7 @@ def watermarked_hourly_counts(stream: DataFrame, manifest: DataFrame, delay: str
     timestamp cannot push the watermark into the future.
     """
     published = manifest.select("file_id", "published_at")
-    rows = stream.join(F.broadcast(published), "file_id", "left").filter(
+    rows = stream.join(bounded_broadcast(published), "file_id", "left").filter(
         F.col(PICKUP).isNotNull() & (F.col(PICKUP) <= F.col("published_at")))
     rows = rows.select(F.col(PICKUP).cast("timestamp").alias("event_time"))
     counted = rows.withWatermark("event_time", delay).groupBy(F.window("event_time", "1 hour")).agg(

@@ -31,31 +31,29 @@ def ingest_batch(lake: Lake, manifest: DataFrame, first: str, last: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.filter(F.col("period").between(first, last))
-        batch.persist()
-        try:
-            ids = [r.file_id for r in batch.select("file_id").distinct().collect() if r.file_id is not None]
-            loaded = lake.loaded_files(*BRONZE)
-            chosen: dict[str, object] = {}
-            for fid in ids:
-                m = info[fid]
-                if m.published_at is None or m.byte_size == 0:
-                    continue
-                current = info.get(loaded.get(m.period))
-                if current is not None and current.file_id != fid and _newer(current, m):
-                    continue
-                if m.period not in chosen or _newer(m, chosen[m.period]):
-                    chosen[m.period] = m
-            if not chosen:
-                return
-            keep = [m.file_id for m in chosen.values()]
-            rows = batch.filter(F.col("file_id").isin(keep)).withColumnRenamed("period", "source_period")
-            rows = rows.drop("file_id", "file_name")
-            counts = {r.source_period: r.n for r in rows.groupBy("source_period").agg(
-                F.count(F.lit(1)).alias("n")).collect()}
-            lake.replace_partitions(rows, *BRONZE, "source_period")
-            lake.log_loads(*BRONZE, [(m.period, m.file_id, counts.get(m.period, 0)) for m in chosen.values()])
-        finally:
-            batch.unpersist()
+        # Which files the batch holds: a metadata-only pass (no data columns read).
+        ids = [r.file_id for r in batch.select("file_id").distinct().collect() if r.file_id is not None]
+        loaded = lake.loaded_files(*BRONZE)
+        chosen: dict[str, object] = {}
+        for fid in ids:
+            m = info[fid]
+            if m.published_at is None or m.byte_size == 0:
+                continue
+            current = info.get(loaded.get(m.period))
+            if current is not None and current.file_id != fid and _newer(current, m):
+                continue
+            if m.period not in chosen or _newer(m, chosen[m.period]):
+                chosen[m.period] = m
+        if not chosen:
+            return
+        keep = [m.file_id for m in chosen.values()]
+        rows = batch.filter(F.col("file_id").isin(keep)).withColumnRenamed("period", "source_period")
+        lake.replace_partitions(rows.drop("file_id", "file_name"), *BRONZE, "source_period")
+        periods = list(chosen)
+        counts = {r.source_period: r.n for r in lake.read(*BRONZE).filter(
+            F.col("source_period").isin(periods)).groupBy("source_period").agg(
+            F.count(F.lit(1)).alias("n")).collect()}
+        lake.log_loads(*BRONZE, [(m.period, m.file_id, counts.get(m.period, 0)) for m in chosen.values()])
 
     return write
 
