@@ -67,11 +67,13 @@ def approx_median_duration_by_zone(spark: SparkSession, data_dir: str) -> DataFr
 def heavy_hitters_of(keys: DataFrame, key: str, share: float = 0.01) -> DataFrame:
     """Keys holding at least ``share`` of all non-NULL keys, with their counts.
 
-    One aggregation gives every key's count with map-side partial
-    aggregation (a hot key costs one row per task); the total is a scalar
-    subquery over those per-key counts, so no row-level data is read twice.
+    One aggregation pass gives every key's count with map-side partial
+    aggregation (a hot key costs one row per task).  The per-key counts are
+    checkpointed (reliable storage, one row per key), and the total is a
+    scalar subquery over them, so the rows are read exactly once.
     """
     counted = keys.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("est_trips"))
+    counted = counted.checkpoint(eager=True)
     total = counted.select(F.sum("est_trips")).scalar()
     return counted.filter(F.col("est_trips") >= F.lit(share) * total).select(key, "est_trips")
 
