@@ -226,21 +226,20 @@ def month_over_month_change_of(trips: DataFrame) -> DataFrame:
     per = trips.groupBy("year_month").agg(
         F.count(F.lit(1)).alias("trips"), F.avg("total_amount").alias("avg_total_amount")
     )
-    prev_key = F.date_format(F.add_months(F.to_date(F.concat("year_month", F.lit("-01"))), 1), "yyyy-MM")
-    prev = per.select(
-        prev_key.alias("year_month"),
-        F.col("trips").alias("prev_trips"),
-        F.col("avg_total_amount").alias("prev_avg"),
-    )
-    out = per.join(prev, "year_month", "left")
+    # One row per month: the window runs over the monthly aggregate, not over trips.
+    order = Window.orderBy("year_month")
+    month_start = F.to_date(F.concat("year_month", F.lit("-01")))
+    prev_key = F.date_format(F.add_months(month_start, -1), "yyyy-MM")
+    is_prev = F.lag("year_month").over(order) == prev_key
+    prev_trips = F.when(is_prev, F.lag("trips").over(order))
+    prev_avg = F.when(is_prev, F.lag("avg_total_amount").over(order))
+    out = per.select("year_month", "trips", "avg_total_amount",
+                     prev_trips.alias("prev_trips"), prev_avg.alias("prev_avg"))
     pct = F.when(
         F.col("prev_avg").isNotNull() & (F.col("prev_avg") != 0),
         100 * (F.col("avg_total_amount") - F.col("prev_avg")) / F.col("prev_avg"),
     )
-    return out.select(
-        "year_month", "trips", "avg_total_amount", "prev_trips", "prev_avg",
-        pct.alias("avg_change_pct"),
-    )
+    return out.withColumn("avg_change_pct", pct)
 
 
 def month_over_month_change(spark: SparkSession, data_dir: str) -> DataFrame:
