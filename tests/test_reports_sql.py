@@ -6,7 +6,10 @@ import pytest
 
 from tests.conftest import compare_with_sql
 from tierlake.plans import (
+    approx_reports,
+    formats,
     graph_reports,
+    models,
     pipeline,
     quality_reports,
     trip_reports,
@@ -60,6 +63,11 @@ CASES = [
     (pipeline, "end_to_end_run"),
     (pipeline, "reload_republished_period"),
     (pipeline, "quarantine_invalid_trips"),
+    (pipeline, "backfill_bronze_range"),
+    (models, "fare_regression"),
+    (formats, "write_in_chosen_format"),
+    (approx_reports, "approx_heavy_hitter_zones"),
+    (quality_reports, "column_profile"),
 ]
 
 

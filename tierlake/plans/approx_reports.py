@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.functions.timekeys import duration_minutes
+from tierlake.plans.common_sql import ALL_TRIP_ROWS_CTE
 from tierlake.sources.trips import all_trip_rows, analysed_trips
 
 # percentile_approx accuracy: rank error at most n / accuracy (here 0.01% of n).
@@ -82,3 +83,11 @@ def approx_heavy_hitter_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickup zones that each take at least one percent of all stored trips."""
     rows = all_trip_rows(spark, data_dir, ["pu_location_id"])
     return heavy_hitters_of(rows, "pu_location_id")
+
+
+# The report counts exactly, so its rows are the zones at or above one percent.
+APPROX_HEAVY_HITTER_ZONES_SQL = ALL_TRIP_ROWS_CTE + """
+, c AS (SELECT pu_location_id, count(*) AS est_trips FROM all_rows
+        WHERE pu_location_id IS NOT NULL GROUP BY 1)
+SELECT pu_location_id, est_trips FROM c WHERE est_trips >= 0.01 * (SELECT sum(est_trips) FROM c)
+"""

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tierlake.functions.timekeys import duration_minutes, hour_of_day, iso_weekday, wall_clock_date
 from tierlake.operators.joins import bounded_broadcast
+from tierlake.plans.common_sql import ANALYSED_TRIPS_CTE, DURATION_MINUTES_SQL
 from tierlake.sources.trips import ANALYSED_MONTHS, analysed_trips, read_zones
 
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
@@ -88,6 +89,27 @@ def fare_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return fare_regression_of(analysed_trips(spark, data_dir))
 
 
+FARE_REGRESSION_SQL = ANALYSED_TRIPS_CTE + f"""
+, t AS (SELECT fare_amount AS y, trip_distance AS a, {DURATION_MINUTES_SQL} AS b, ratecode_id, payment_type
+        FROM analysed),
+k AS (SELECT y, a, b FROM t
+      WHERE ratecode_id = 1 AND payment_type IN (1, 2) AND y > 0 AND a > 0 AND a <= 60
+        AND b > 0 AND b <= 180),
+s AS (SELECT count(*)::DOUBLE AS n, sum(a) AS sa, sum(b) AS sb, sum(a * a) AS saa, sum(a * b) AS sab,
+             sum(b * b) AS sbb, sum(y) AS sy, sum(a * y) AS say, sum(b * y) AS sby, count(*) AS rows_n
+      FROM k),
+d AS (SELECT *,
+        n * (saa * sbb - sab * sab) - sa * (sa * sbb - sab * sb) + sb * (sa * sab - saa * sb) AS det,
+        sy * (saa * sbb - sab * sab) - sa * (say * sbb - sab * sby) + sb * (say * sab - saa * sby) AS d0,
+        n * (say * sbb - sab * sby) - sy * (sa * sbb - sab * sb) + sb * (sa * sby - say * sb) AS d1,
+        n * (saa * sby - say * sab) - sa * (sa * sby - say * sb) + sy * (sa * sab - saa * sb) AS d2
+      FROM s)
+SELECT 'intercept' AS term, d0 / det AS coefficient, rows_n AS training_rows FROM d
+UNION ALL SELECT 'trip_distance', d1 / det, rows_n FROM d
+UNION ALL SELECT 'duration_minutes', d2 / det, rows_n FROM d
+"""
+
+
 # ---------------------------------------------------------------- tip model
 
 

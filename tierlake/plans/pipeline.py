@@ -381,6 +381,30 @@ def backfill_bronze_range(
     return report.select("period", "status", "rows_loaded")
 
 
+BACKFILL_BRONZE_RANGE_SQL = """
+WITH cur AS (
+  SELECT file_id, period FROM (
+    SELECT file_id, period,
+           row_number() OVER (PARTITION BY period ORDER BY published_at DESC, file_id DESC) AS rn
+    FROM source_files
+    WHERE published_at IS NOT NULL AND byte_size IS DISTINCT FROM 0
+      AND period BETWEEN '2022-11' AND '2023-09') WHERE rn = 1),
+rows_per_file AS (SELECT file_id, count(*) AS n FROM
+                  (SELECT file_id FROM taxi_trips UNION ALL SELECT file_id FROM taxi_trips_v2)
+                  GROUP BY file_id),
+periods AS (SELECT strftime(d, '%Y-%m') AS period
+            FROM (SELECT unnest(generate_series(DATE '2022-11-01', DATE '2023-09-01',
+                                                INTERVAL 1 MONTH)) AS d)),
+empty_pub AS (SELECT DISTINCT s.period FROM source_files s LEFT JOIN rows_per_file r USING (file_id)
+              WHERE s.published_at IS NOT NULL AND (s.byte_size = 0 OR r.n IS NULL))
+SELECT p.period,
+       CASE WHEN r.n > 0 THEN 'ok' WHEN e.period IS NOT NULL THEN 'empty' ELSE 'missing' END AS status,
+       CASE WHEN r.n > 0 THEN r.n ELSE 0 END AS rows_loaded
+FROM periods p LEFT JOIN cur c USING (period) LEFT JOIN rows_per_file r ON r.file_id = c.file_id
+LEFT JOIN empty_pub e ON e.period = p.period
+"""
+
+
 def quarantine_invalid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split bronze into clean and quarantined rows; returns the quarantine."""
     lake = Lake.fresh(spark, "quarantine_invalid_trips")

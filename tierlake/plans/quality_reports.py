@@ -262,6 +262,21 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def _profile_sql(table: str, columns: str) -> str:
+    parts = [
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS row_count, "
+        f'count(*) - count("{c}") AS null_count, count(DISTINCT "{c}") AS distinct_count FROM {table}'
+        for c in (x.strip() for x in columns.split(","))
+        if c != "tags"
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_PROFILE_SQL = (
+    _profile_sql("taxi_trips", _V1_COLUMNS_SQL) + "\nUNION ALL\n" + _profile_sql("taxi_trips_v2", _V2_COLUMNS_SQL)
+)
+
+
 # ---------------------------------------------------------------- republication
 
 
