@@ -91,15 +91,34 @@ class Lake:
 
     # ------------------------------------------------------------ catalog
 
+    def _registered_location(self, name: str) -> str | None:
+        if not self.spark.catalog.tableExists(name):
+            return None
+        for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect():
+            if r.col_name == "Location":
+                return r.data_type
+        return None
+
     def register(self, layer: str, table: str, partitioned: bool = False, fmt: str | None = None) -> str:
-        """(Re)register the stored table by name and pick up its partitions."""
+        """Register the stored table by name and pick up its partitions.
+
+        The catalog entry is re-created only when its location or schema no
+        longer matches the files, so readers keep finding the table by name
+        while new partitions are committed.
+        """
         name = self.table_name(layer, table)
+        path = self.path(layer, table)
         self.ensure_namespace(layer)
-        # Dropping an external table removes only the catalog entry, never files.
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(
-            f"CREATE TABLE {name} USING {fmt or self.fmt} LOCATION '{self.path(layer, table)}'"
-        )
+        loc = self._registered_location(name)
+        same = loc is not None and loc.rstrip("/").replace("file:", "") == path.rstrip("/").replace("file:", "")
+        if same:
+            stored = self.spark.read.format(fmt or self.fmt).load(path).schema
+            same = [(f.name, f.dataType) for f in stored] == [
+                (f.name, f.dataType) for f in self.spark.table(name).schema]
+        if not same:
+            # Dropping an external table removes only the catalog entry, never files.
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self.spark.sql(f"CREATE TABLE {name} USING {fmt or self.fmt} LOCATION '{path}'")
         if partitioned:
             self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         self.spark.sql(f"REFRESH TABLE {name}")
