@@ -54,3 +54,19 @@ def test_clusters_cover_plausible_trips(spark, sf_dir):
     out = M.trip_profile_clusters(spark, sf_dir).collect()
     assert len(out) == 5
     assert all(r.trips > 0 for r in out)
+    assert sum(r.trips for r in out) == M.profile_rows(analysed_trips(spark, sf_dir)).count()
+
+
+def test_clusters_explain_held_out_variance(spark, sf_dir):
+    from pyspark.ml.functions import vector_to_array
+
+    rows = M.profile_rows(analysed_trips(spark, sf_dir))
+    train, test = rows.randomSplit([0.8, 0.2], seed=7)
+    model = M.fit_trip_profiles(train)
+    scored = model.transform(test)
+    centers = model.stages[-1].clusterCenters()
+    feats = np.array([r.f for r in scored.select(vector_to_array("features").alias("f")).collect()])
+    labels = np.array([r.cluster for r in scored.select("cluster").collect()])
+    within = sum(((feats[labels == i] - c) ** 2).sum() for i, c in enumerate(centers))
+    total = ((feats - feats.mean(0)) ** 2).sum()
+    assert within < 0.6 * total

@@ -48,7 +48,7 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-13,
+    tol: float = 1e-10,
     max_iter: int = 500,
 ) -> DataFrame:
     """Weighted PageRank with uniform teleport and dangling mass spread evenly.
@@ -56,7 +56,8 @@ def pagerank(
     ``nodes``: column ``id``.  ``edges``: ``src``, ``dst``, ``weight`` (self
     loops excluded by the caller if unwanted).  Iterates
     ``r(v) = (1-d)/N + d * (sum_u r(u) w(u,v)/W(u) + D/N)`` until the largest
-    change is below ``tol``.  Returns ``id``, ``rank`` (ranks sum to 1).
+    change is below ``tol``; the distance to the fixed point is then at most
+    ``tol * d / (1 - d)`` relative.  Returns ``id``, ``rank`` (ranks sum to 1).
     """
     n = nodes.count()
     if n == 0:

@@ -239,25 +239,37 @@ def forecast_backtest(trips: DataFrame, train_months, test_month: str) -> DataFr
 # ---------------------------------------------------------------- clusters
 
 
-def trip_profile_clusters_of(trips: DataFrame, k: int = 5) -> DataFrame:
+PROFILE_FEATURES = ["trip_distance", "duration_minutes", "fare_amount", "hour_sin", "hour_cos"]
+
+
+def profile_rows(trips: DataFrame) -> DataFrame:
+    """Plausible trips with the clustering features."""
     d = duration_minutes(PICKUP, DROPOFF)
     hour = hour_of_day(PICKUP)
     rows = trips.select(
         "trip_distance", d.alias("duration_minutes"), "fare_amount", hour.alias("hour"),
         F.sin(hour * (2 * math.pi / 24)).alias("hour_sin"), F.cos(hour * (2 * math.pi / 24)).alias("hour_cos"),
-    ).filter(
+    )
+    return rows.filter(
         (F.col("trip_distance") > 0) & (F.col("trip_distance") <= 100)
         & (F.col("duration_minutes") > 0) & (F.col("duration_minutes") <= 300)
         & (F.col("fare_amount") > 0)
     )
-    features = ["trip_distance", "duration_minutes", "fare_amount", "hour_sin", "hour_cos"]
+
+
+def fit_trip_profiles(rows: DataFrame, k: int = 5):
+    """k-means on standardized features; returns the fitted pipeline model."""
     pipe = Pipeline(stages=[
-        VectorAssembler(inputCols=features, outputCol="raw"),
+        VectorAssembler(inputCols=PROFILE_FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=SEED, maxIter=50),
     ])
-    model = pipe.fit(rows)
-    assigned = model.transform(rows)
+    return pipe.fit(rows)
+
+
+def trip_profile_clusters_of(trips: DataFrame, k: int = 5) -> DataFrame:
+    rows = profile_rows(trips)
+    assigned = fit_trip_profiles(rows, k).transform(rows)
     return assigned.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("trips"),
         F.avg("trip_distance").alias("avg_distance"),
