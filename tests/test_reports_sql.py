@@ -1,4 +1,4 @@
-"""Every report with reference SQL returns the rows DuckDB computes over the same tables."""
+"""Every report with a SQL statement returns the rows DuckDB computes over the same tables."""
 
 from __future__ import annotations
 
@@ -72,7 +72,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
-def test_matches_reference_sql(spark, sf_dir, duck, module, name):
+def test_matches_sql(spark, sf_dir, duck, module, name):
     df = getattr(module, name)(spark, sf_dir)
     compare_with_sql(df, duck, getattr(module, f"{name.upper()}_SQL"))
 

@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments shared by the reference queries of the reports.
+"""DuckDB SQL fragments shared by the SQL statements of the reports.
 
 They state, independently of the Spark code, which rows are bronze and which
 are the analysed trips, so each report's SQL can say what it returns.
