@@ -64,3 +64,20 @@ def test_rerun_changes_nothing(spark, tmp_path):
     assert lake.read(*BRONZE).count() == 15
     assert lake.read(*SILVER).count() == 12
     assert lake.read(*GOLD_MONTHLY).count() == 4
+
+
+def test_hourly_gold_reads_one_silver_partition(spark, tmp_path):
+    import contextlib
+    import io
+
+    from tierlake.operators.metrics import mean_by_date_hour
+
+    lake = Lake(spark, str(tmp_path / "lake"), name="edge_prune")
+    load_bronze(lake, TripSource(edge_manifest(spark), [edge_layout(spark)]))
+    refine_silver(lake)
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        mean_by_date_hour(lake.read(*SILVER), month="2023-05").explain("formatted")
+    plan = buf.getvalue()
+    assert "PartitionFilters: [isnotnull(year_month" in plan and "(year_month" in plan and "= 2023-05)" in plan
+    assert "ReadSchema: struct<passenger_count:double,tpep_pickup_datetime:timestamp_ntz>" in plan
