@@ -54,6 +54,20 @@ def test_layers_on_edge_rows(spark, zone, tmp_path):
     assert sorted(r.h for r in march.collect()) == [2, 10]
 
 
+def test_open_lake_after_catalog_loss(spark, tmp_path):
+    from tierlake.plans.pipeline import open_lake
+
+    lake = Lake(spark, str(tmp_path / "lake"), name="edge_reopen")
+    load_bronze(lake, TripSource(edge_manifest(spark), [edge_layout(spark)]))
+    refine_silver(lake)
+    refresh_gold(lake)
+    for t in (BRONZE, SILVER, GOLD_MONTHLY, GOLD_HOURLY):
+        spark.sql(f"DROP TABLE {lake.table_name(*t)}")
+    reopened = open_lake(spark, lake.root, "edge_reopen")
+    assert reopened.read(*SILVER).count() == 12
+    assert spark.sql("SELECT count(*) AS n FROM edge_reopen_gold.monthly_mean_amount").first().n == 4
+
+
 def test_rerun_changes_nothing(spark, tmp_path):
     lake = Lake(spark, str(tmp_path / "lake"), name="edge_rerun")
     source = TripSource(edge_manifest(spark), [edge_layout(spark)])

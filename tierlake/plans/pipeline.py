@@ -1,10 +1,10 @@
 """Bronze, silver and gold jobs, and the registered queries built on them.
 
 * Bronze: the current file of each month, conformed, partitioned by
-  ``source_period``.  Each period is committed by its own dynamic-overwrite
-  write and then recorded in a load log, so a stopped load restarts where it
-  stopped: committed periods whose file is unchanged are skipped and a
-  partly written period is replaced whole.
+  ``source_period``.  Months are committed by dynamic-overwrite writes of
+  whole partitions (small months share a commit) and then recorded in a load
+  log, so a stopped load restarts where it stopped: committed months whose
+  file is unchanged are skipped and a partly written month is replaced whole.
 * Silver: bronze trips picked up in the analysed months, six columns,
   partitioned by ``year_month``.  A rebuild replaces the months it covers and
   empties a month that has no rows left.
@@ -50,6 +50,13 @@ SILVER_COLUMNS = (
 HOURLY_MONTH = "2023-05"
 
 
+def open_lake(spark: SparkSession, root: str, name: str = "tierlake") -> Lake:
+    """Open an existing lake in a new application: register every layer table found."""
+    lake = Lake(spark, root, name)
+    lake.register_all(PARTITIONED)
+    return lake
+
+
 @dataclass
 class TripSource:
     """Where bronze reads from: the manifest and one DataFrame per stored layout."""
