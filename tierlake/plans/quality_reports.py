@@ -214,36 +214,31 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(schema_drift_of(schemas), SCHEMA_DRIFT_COLUMNS)
 
 
-def _distinct_key(field: T.StructField):
-    """A text form of a value that is equal exactly when the values are.
-
-    Doubles compare numerically (-0.0 becomes 0.0; every NaN prints as NaN);
-    timestamps keep microseconds; strings are kept as they are.
-    """
-    c = F.col(f"`{field.name}`")
-    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-        c = F.when(c == 0, F.lit(0.0)).otherwise(c)
-    return c.cast("string")
-
-
 def column_profile_of(table_name: str, df: DataFrame) -> DataFrame:
     """Row count, NULL count and exact distinct count of each column (arrays excluded).
 
-    NULL counts come from one plain aggregate.  Distinct counts stack every
-    value as a narrow (column, value) pair, deduplicate the pairs (partial
-    aggregation per task first) and count per column: two shuffles of
-    distinct pairs instead of one wide grouping key per column.
+    NULL counts come from one plain aggregate.  For distinct counts, columns
+    of one type are stacked as narrow (column, value) pairs, the pairs are
+    deduplicated (partial aggregation per task first) and counted per column.
+    Values keep their type, so doubles compare numerically (Spark normalizes
+    -0.0 and NaN in grouping keys) and timestamps to the microsecond.
     """
     fields = [f for f in df.schema.fields if f.name.lower() != "tags"
               and not isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType))]
     names = [f.name for f in fields]
     counts = df.agg(F.count(F.lit(1)).alias("row_count"),
                     *[F.count(F.col(f"`{n}`")).alias(f"c{i}") for i, n in enumerate(names)]).first()
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("i"), _distinct_key(f).alias("v")) for i, f in enumerate(fields)
-    ]))
-    distinct = (df.select(pairs.alias("p")).select("p.i", "p.v").filter(F.col("v").isNotNull())
+    by_type: dict[str, list[tuple[int, str]]] = {}
+    for i, f in enumerate(fields):
+        by_type.setdefault(f.dataType.simpleString(), []).append((i, f.name))
+    distinct = None
+    for cols in by_type.values():
+        pairs = F.explode(F.array(*[
+            F.struct(F.lit(i).alias("i"), F.col(f"`{n}`").alias("v")) for i, n in cols
+        ]))
+        part = (df.select(pairs.alias("p")).select("p.i", "p.v").filter(F.col("v").isNotNull())
                 .distinct().groupBy("i").agg(F.count(F.lit(1)).alias("distinct_count")))
+        distinct = part if distinct is None else distinct.unionByName(part)
     spark = df.sparkSession
     stats = spark.createDataFrame(
         [(i, n, counts["row_count"], counts["row_count"] - counts[f"c{i}"]) for i, n in enumerate(names)],
