@@ -122,3 +122,19 @@ def test_bronze_ingest_supersedes_and_resumes(spark, tmp_path):
     per = {r.source_period: r.n for r in bronze.groupBy("source_period").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert per == {"2023-01": 3, "2023-02": 2}
     assert bronze.filter("pu_location_id = 3").count() == 1
+
+
+def test_hour_keys_ignore_session_zone(spark):
+    from tierlake.functions.timekeys import hour_start, utc_instant
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        df = spark.createDataFrame([(T(2023, 3, 12, 2, 30, 15),)], "p timestamp_ntz")
+        out = df.select(hour_start("p").alias("h"), F.window(utc_instant("p"), "1 hour").alias("w"))
+        assert out.dtypes[0][1] == "timestamp_ntz"
+        row = out.select("h", F.unix_micros("w.start").alias("s")).first()
+        assert row.h == T(2023, 3, 12, 2, 0)
+        assert row.s == int((T(2023, 3, 12, 2, 0) - T(1970, 1, 1)).total_seconds()) * 1_000_000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

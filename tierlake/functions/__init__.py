@@ -5,7 +5,9 @@ from tierlake.functions.timekeys import (
     date_string,
     duration_minutes,
     hour_of_day,
+    hour_start,
     iso_weekday,
+    utc_instant,
     wall_clock_date,
     year_month,
 )
@@ -15,8 +17,10 @@ __all__ = [
     "duration_minutes",
     "exact_mean_2dp",
     "hour_of_day",
+    "hour_start",
     "iso_weekday",
     "round_half_away",
+    "utc_instant",
     "wall_clock_date",
     "year_month",
 ]

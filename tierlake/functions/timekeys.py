@@ -48,3 +48,24 @@ def duration_minutes(start: ColumnOrName, end: ColumnOrName) -> Column:
     """``end - start`` in minutes, negative allowed, NULL if either is NULL."""
     micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
     return micros.cast("double") / F.lit(60_000_000.0)
+
+
+def hour_start(ts: ColumnOrName) -> Column:
+    """Start of the wall-clock hour, still ``timestamp_ntz``.
+
+    ``date_trunc`` would return a zone-aware ``timestamp`` and, in a session
+    whose offset is not whole hours, a value off the wall-clock hour.
+    """
+    c = _col(ts)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
+def utc_instant(ts: ColumnOrName) -> Column:
+    """The wall-clock value read as a UTC instant (``timestamp``).
+
+    Event-time operators (watermarks, ``window``) need ``timestamp``; reading
+    the wall clock as UTC keeps hour windows on wall-clock hours in any
+    session zone, and daylight-saving nights neither repeat nor skip an hour.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, _col(ts)))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.functions.money import exact_mean_2dp
-from tierlake.functions.timekeys import wall_clock_date, year_month
+from tierlake.functions.timekeys import hour_start, utc_instant, wall_clock_date, year_month
 from tierlake.operators.joins import bounded_broadcast
 
 PICKUP = "tpep_pickup_datetime"
@@ -21,7 +21,7 @@ PICKUP = "tpep_pickup_datetime"
 def hourly_zone_counts(stream: DataFrame) -> DataFrame:
     """Trips per (one-hour pickup window, pickup zone)."""
     rows = stream.filter(F.col(PICKUP).isNotNull()).select(
-        F.date_trunc("hour", F.col(PICKUP)).alias("window_start"), "pu_location_id")
+        hour_start(PICKUP).alias("window_start"), "pu_location_id")
     return rows.groupBy("window_start", "pu_location_id").agg(F.count(F.lit(1)).alias("trips"))
 
 
@@ -66,11 +66,13 @@ def watermarked_hourly_counts(stream: DataFrame, manifest: DataFrame, delay: str
     published = manifest.select("file_id", "published_at")
     rows = stream.join(bounded_broadcast(published), "file_id", "left").filter(
         F.col(PICKUP).isNotNull() & (F.col(PICKUP) <= F.col("published_at")))
-    rows = rows.select(F.col(PICKUP).cast("timestamp").alias("event_time"))
-    counted = rows.withWatermark("event_time", delay).groupBy(F.window("event_time", "1 hour")).agg(
-        F.count(F.lit(1)).alias("trips"))
+    rows = rows.select(utc_instant(PICKUP).alias("event_time"), hour_start(PICKUP).alias("window_start"))
+    # The event-time window decides when an hour is final; window_start (its
+    # wall-clock twin) is the reported key.
+    counted = rows.withWatermark("event_time", delay).groupBy(
+        F.window("event_time", "1 hour"), "window_start").agg(F.count(F.lit(1)).alias("trips"))
     return counted.select(
-        F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-        F.col("window.end").cast("timestamp_ntz").alias("window_end"),
+        "window_start",
+        (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
         "trips",
     )
