@@ -67,10 +67,14 @@ class Lake:
         self.fmt = fmt
 
     @classmethod
-    def fresh(cls, spark: SparkSession, job: str, name: str = "tierlake") -> "Lake":
-        """A lake in a new folder under the shared checkpoint directory."""
+    def fresh(cls, spark: SparkSession, job: str, name: str | None = None) -> "Lake":
+        """A lake in a new folder under the shared checkpoint directory.
+
+        Its name defaults to ``tierlake_{job}``, so different jobs in one
+        session never re-point each other's table names.
+        """
         root = f"{shared_dir(spark)}/tierlake-lakes/{job}-{uuid.uuid4().hex[:12]}"
-        return cls(spark, root, name)
+        return cls(spark, root, name or f"tierlake_{job}")
 
     # ------------------------------------------------------------ naming
 
