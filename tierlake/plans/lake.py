@@ -88,7 +88,10 @@ class Lake:
         return f"{self.root}/{layer}/{table}"
 
     def ensure_namespace(self, layer: str) -> None:
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespace(layer)}")
+        """Create the layer's schema, located in the lake's layer folder."""
+        self.spark.sql(
+            f"CREATE SCHEMA IF NOT EXISTS {self.namespace(layer)} LOCATION '{self.root}/{layer}'"
+        )
 
     def exists(self, layer: str, table: str) -> bool:
         return path_exists(self.spark, self.path(layer, table))
