@@ -46,6 +46,7 @@ CASES = [
     (zone_reports, "airport_trip_summary"),
     (zone_reports, "revenue_rollup_borough_zone"),
     (zone_reports, "zone_reference_check"),
+    (zone_reports, "zone_daily_gold"),
     (quality_reports, "validate_trip_rows"),
     (quality_reports, "fare_component_mismatch"),
     (quality_reports, "late_arrival_matrix"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierlake.functions.timekeys import hour_of_day
+from tierlake.functions.timekeys import hour_of_day, wall_clock_date
 from tierlake.operators.joins import bounded_broadcast
 from tierlake.plans.common_sql import ALL_TRIP_ROWS_CTE, ANALYSED_TRIPS_CTE
 from tierlake.sources.trips import analysed_trips, all_trip_rows, read_zones
@@ -278,3 +278,26 @@ WHERE u.location_id IS NULL OR z.location_id IS NULL OR z.borough IS NULL
    OR lower(trim(z.borough)) = 'unknown'
 GROUP BY 1, 2, 3
 """
+
+
+def zone_daily_gold_of(trips: DataFrame) -> DataFrame:
+    keyed = trips.select(
+        wall_clock_date("tpep_pickup_datetime").alias("pickup_date"),
+        "pu_location_id", "total_amount", "trip_distance")
+    return keyed.groupBy("pickup_date", "pu_location_id").agg(
+        F.count(F.lit(1)).alias("trips"),
+        _sum0("total_amount").alias("amount"),
+        F.avg("trip_distance").alias("avg_distance"),
+    )
+
+
+def zone_daily_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue and mean distance per pickup date and pickup zone (NULL zone kept)."""
+    return zone_daily_gold_of(analysed_trips(spark, data_dir))
+
+
+ZONE_DAILY_GOLD_SQL = ANALYSED_TRIPS_CTE + """
+SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, pu_location_id, count(*) AS trips,
+       coalesce(sum(total_amount), 0) AS amount, avg(trip_distance) AS avg_distance
+FROM analysed GROUP BY 1, 2
+"""
