@@ -47,6 +47,7 @@ CASES = [
     (zone_reports, "revenue_rollup_borough_zone"),
     (zone_reports, "zone_reference_check"),
     (zone_reports, "zone_daily_gold"),
+    (quality_reports, "trip_speed_outliers"),
     (quality_reports, "validate_trip_rows"),
     (quality_reports, "fare_component_mismatch"),
     (quality_reports, "late_arrival_matrix"),

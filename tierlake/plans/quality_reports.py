@@ -31,6 +31,7 @@ from tierlake.sources.trips import (
     ANALYSED_MONTHS,
     TRIP_LAYOUTS,
     all_trip_rows,
+    analysed_trips,
     current_bronze,
     read_manifest,
     read_table,
@@ -426,3 +427,54 @@ n AS (SELECT rid, CASE WHEN starts_with(t, 'note:') THEN 'note:' ELSE t END AS t
       FROM u WHERE t IS NOT NULL AND t <> '')
 SELECT tag, count(DISTINCT rid) AS trips, count(*) AS occurrences FROM n GROUP BY tag
 """
+
+
+# ---------------------------------------------------------------- speed outliers
+
+
+def trip_speed_outliers_of(trips: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """Trips whose speed is at least ``threshold`` standard deviations from their zone-hour norm.
+
+    Speed is distance over positive duration; the norm (mean and population
+    standard deviation per pickup zone and hour of day) is an aggregate
+    bounded by zones x 24, joined back through a size-checked broadcast.
+    Trips without a pickup zone or a speed are not scored.
+    """
+    d = duration_minutes("tpep_pickup_datetime", "tpep_dropoff_datetime")
+    rows = trips.filter(F.col("pu_location_id").isNotNull()).select(
+        "year_month", "pu_location_id", F.hour("tpep_pickup_datetime").alias("hour"),
+        "tpep_pickup_datetime", "trip_distance", d.alias("duration_minutes"),
+    ).withColumn("speed_mph", F.when(
+        (F.col("duration_minutes") > 0) & F.col("trip_distance").isNotNull(),
+        F.col("trip_distance") / (F.col("duration_minutes") / 60.0)))
+    scored = rows.filter(F.col("speed_mph").isNotNull())
+    norm = scored.groupBy("pu_location_id", "hour").agg(
+        F.avg("speed_mph").alias("zone_hour_mean"), F.stddev_pop("speed_mph").alias("zone_hour_std"))
+    joined = scored.join(bounded_broadcast(norm), ["pu_location_id", "hour"])
+    z = (F.col("speed_mph") - F.col("zone_hour_mean")) / F.col("zone_hour_std")
+    return joined.filter(F.col("zone_hour_std") > 0).withColumn("z", z).filter(F.abs("z") >= threshold).select(
+        "year_month", "pu_location_id", "hour", "tpep_pickup_datetime", "trip_distance",
+        "duration_minutes", "speed_mph", "zone_hour_mean", "zone_hour_std", "z")
+
+
+def trip_speed_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Analysed trips with implausible speeds for their pickup zone and hour."""
+    return trip_speed_outliers_of(analysed_trips(spark, data_dir))
+
+
+TRIP_SPEED_OUTLIERS_SQL = ANALYSED_TRIPS_CTE + f"""
+, r AS (SELECT year_month, pu_location_id, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS hour,
+               tpep_pickup_datetime, trip_distance, {DURATION_MINUTES_SQL} AS duration_minutes
+        FROM analysed WHERE pu_location_id IS NOT NULL),
+s AS (SELECT *, CASE WHEN duration_minutes > 0 AND trip_distance IS NOT NULL
+                     THEN trip_distance / (duration_minutes / 60.0) END AS speed_mph FROM r),
+k AS (SELECT * FROM s WHERE speed_mph IS NOT NULL),
+n AS (SELECT pu_location_id, hour, avg(speed_mph) AS zone_hour_mean,
+             stddev_pop(speed_mph) AS zone_hour_std FROM k GROUP BY 1, 2),
+j AS (SELECT k.*, n.zone_hour_mean, n.zone_hour_std,
+             (k.speed_mph - n.zone_hour_mean) / n.zone_hour_std AS z
+      FROM k JOIN n USING (pu_location_id, hour) WHERE n.zone_hour_std > 0)
+SELECT year_month, pu_location_id, hour, tpep_pickup_datetime, trip_distance, duration_minutes,
+       speed_mph, zone_hour_mean, zone_hour_std, z
+FROM j WHERE abs(z) >= 3
+"""
