@@ -68,3 +68,13 @@ def test_scan_pushes_filters_and_prunes_columns(spark, sf_dir):
     assert "GreaterThanOrEqual(tpep_pickup_datetime" in plan
     assert "ReadSchema: struct<tpep_pickup_datetime:timestamp_ntz,total_amount:double,file_id:bigint>" in plan
     assert "Exchange" not in plan
+
+
+def test_bronze_rows_need_no_shuffle(spark, sf_dir):
+    from tierlake.sources.manifest import current_file_map
+    from tierlake.sources.trips import bronze_of_files, read_layouts, read_manifest
+
+    files = current_file_map(read_manifest(spark, sf_dir), "2023-01", "2023-07")
+    plan = plan_text(bronze_of_files(read_layouts(spark, sf_dir), files))
+    assert "Exchange" not in plan
+    assert plan.count("In(file_id") == 2
