@@ -15,7 +15,6 @@ from tierlake.plans.pipeline import (
     BRONZE,
     SILVER,
     TripSource,
-    commit_batches,
     load_bronze,
     refine_silver,
     reload_period,
@@ -45,7 +44,7 @@ def test_backfill_reports_missing_and_empty(spark, sf_dir, tmp_path):
 def test_rerun_and_resume_do_not_duplicate(spark, sf_dir, tmp_path):
     lake = fresh(spark, tmp_path)
     source = TripSource.from_dir(spark, sf_dir)
-    load_bronze(lake, source, "2023-01", "2023-03", max_rows_per_commit=1)
+    load_bronze(lake, source, "2023-01", "2023-03")
     first = lake.read(*BRONZE).count()
     load_bronze(lake, source)
     load_bronze(lake, source)
@@ -92,6 +91,56 @@ def test_emptied_month_is_cleared(spark, tmp_path):
     assert silver.filter("year_month = '2023-01'").count() == 3
 
 
+def republished_empty(manifest, source):
+    """The source after a made-up republication of January without any row."""
+    newer = manifest.sparkSession.createDataFrame(
+        [(202301009, "2023-01", "file:/made-up/2023-01_r9.parquet", dt.datetime(2023, 11, 1), 10)], manifest.schema)
+    return TripSource(manifest.unionByName(newer), source.layouts)
+
+
+def test_rows_of_a_superseded_file_leave_bronze(spark, tmp_path):
+    lake, source = fresh(spark, tmp_path), TripSource(edge_manifest(spark), [edge_layout(spark)])
+    load_bronze(lake, source)
+    assert lake.read(*BRONZE).filter("source_period = '2023-01'").count() > 0
+    report = {r.period: r for r in load_bronze(lake, republished_empty(source.manifest, source)).collect()}
+    assert (report["2023-01"].status, report["2023-01"].rows_loaded) == ("empty", 0)
+    assert lake.read(*BRONZE).filter("source_period = '2023-01'").count() == 0
+
+
+def test_logged_month_without_its_rows_is_loaded_again(spark, tmp_path):
+    lake, source = fresh(spark, tmp_path), TripSource(edge_manifest(spark), [edge_layout(spark)])
+    load_bronze(lake, source)
+    rows = lake.read(*BRONZE).count()
+    lake.clear_partitions(*BRONZE, "source_period", ["2023-01"])
+    load_bronze(lake, source)
+    assert lake.read(*BRONZE).count() == rows
+
+
+def test_column_of_a_later_commit_is_kept(spark, tmp_path):
+    lake = fresh(spark, tmp_path)
+    lake.replace_partitions(spark.createDataFrame([(1, "a")], "x int, p string"), "bronze", "grown", "p")
+    lake.replace_partitions(spark.createDataFrame([(2, "new", "b")], "x int, note string, p string"), "bronze", "grown", "p")
+    assert {(r.x, r.note, r.p) for r in lake.read("bronze", "grown").collect()} == {(1, None, "a"), (2, "new", "b")}
+
+
+def test_reload_stopped_before_silver_can_run_again(spark, tmp_path, monkeypatch):
+    lake, source = fresh(spark, tmp_path), TripSource(edge_manifest(spark), [edge_layout(spark)])
+    load_bronze(lake, source)
+    refine_silver(lake)
+    changed = republished_empty(source.manifest, source)
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr("tierlake.plans.pipeline.refine_silver", stop)
+        with pytest.raises(KeyboardInterrupt):
+            reload_period(lake, changed, "2023-01")
+    reload_period(lake, changed, "2023-01")
+    expected = silver_rows_of(lake.read(*BRONZE))
+    assert multiset_equal(lake.read(*SILVER).select(*expected.columns), expected)
+
+
 def test_quarantine_split_is_exact(spark, sf_dir, tmp_path):
     lake = fresh(spark, tmp_path)
     load_bronze(lake, TripSource.from_dir(spark, sf_dir))
@@ -103,14 +152,6 @@ def test_quarantine_split_is_exact(spark, sf_dir, tmp_path):
     assert spark.table(quarantine).filter(F.col("reason").isNull()).count() == 0
 
 
-def test_commit_batches_respect_budget():
-    class R:
-        def __init__(self, n):
-            self.row_count = n
-    sizes = [[r.row_count for r in b] for b in commit_batches([R(3), R(4), R(10), R(1), R(1)], 8)]
-    assert sizes == [[3, 4], [10], [1, 1]]
-
-
 @pytest.mark.parametrize("fmt", ["parquet", "orc", "json", "csv"])
 def test_save_modes(spark, tmp_path, fmt):
     df = spark.createDataFrame(

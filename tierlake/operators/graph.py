@@ -4,7 +4,7 @@ Edges are aggregated before iterating (one row per distinct pair), so a
 hub node with a large share of the trips contributes one row per
 neighbour, not one per trip.  Each iteration is a join and a group-by; the
 lineage is cut with ``checkpoint()`` (reliable storage under
-``spark.checkpoint.dir``) every few iterations so plans stay small and a
+``spark.checkpoint.dir``) in every iteration, so plans do not grow and a
 lost executor recomputes from the last checkpoint, not from the start.
 """
 
@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 5
-
 
 def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
@@ -69,7 +67,7 @@ def pagerank(
     ranks = _checkpoint(nodes.select("id").distinct().join(has_out, "id", "left").select(
         "id", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank")))
     base = (1.0 - damping) / n
-    for i in range(1, max_iter + 1):
+    for _ in range(max_iter):
         dangling = ranks.filter(~F.col("has_out")).select(F.coalesce(F.sum("rank"), F.lit(0.0)))
         contrib = links.join(ranks.select(F.col("id").alias("src"), "rank"), "src").groupBy(
             F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
@@ -78,12 +76,9 @@ def pagerank(
             (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + dangling.scalar() / n)).alias("rank"),
             "old",
         )
-        if i % CHECKPOINT_EVERY == 0:
-            new = _checkpoint(new)
-            delta = new.select(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
-            ranks = new.drop("old")
-            if delta is not None and delta < tol:
-                break
-        else:
-            ranks = new.drop("old")
-    return ranks.select("id", "rank")
+        new = _checkpoint(new)
+        delta = new.select(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
+        ranks = new.drop("old")
+        if delta < tol:
+            return ranks.select("id", "rank")
+    raise RuntimeError("PageRank did not converge")

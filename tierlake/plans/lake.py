@@ -106,26 +106,31 @@ class Lake:
                 return r.data_type
         return None
 
-    def register(self, layer: str, table: str, partitioned: bool = False, fmt: str | None = None) -> str:
+    def register(
+        self, layer: str, table: str, partitioned: bool = False, fmt: str | None = None,
+        written: DataFrame | None = None, replaced: bool = False,
+    ) -> str:
         """Register the stored table by name and pick up its partitions.
 
-        The catalog entry is re-created only when its location or schema no
-        longer matches the files, so readers keep finding the table by name
-        while new partitions are committed.
+        The catalog entry is re-created only when its location changed or the
+        rows just ``written`` have columns it lacks (or, for a table
+        ``replaced`` whole, another schema), so readers keep finding the table
+        by name while new partitions are committed.  A new entry has the
+        columns of all stored files together.
         """
         name = self.table_name(layer, table)
         path = self.path(layer, table)
         self.ensure_namespace(layer)
         loc = self._registered_location(name)
         same = loc is not None and loc.rstrip("/").replace("file:", "") == path.rstrip("/").replace("file:", "")
-        if same:
-            stored = self.spark.read.format(fmt or self.fmt).load(path).schema
-            same = [(f.name, f.dataType) for f in stored] == [
-                (f.name, f.dataType) for f in self.spark.table(name).schema]
+        if same and written is not None:
+            known = {(f.name.lower(), f.dataType) for f in self.spark.table(name).schema}
+            new = {(f.name.lower(), f.dataType) for f in written.schema}
+            same = new == known if replaced else new <= known
         if not same:
             # Dropping an external table removes only the catalog entry, never files.
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self.spark.sql(f"CREATE TABLE {name} USING {fmt or self.fmt} LOCATION '{path}'")
+            self.spark.sql(f"CREATE TABLE {name} USING {fmt or self.fmt} OPTIONS ('mergeSchema' = 'true') LOCATION '{path}'")
         if partitioned:
             self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         self.spark.sql(f"REFRESH TABLE {name}")
@@ -146,7 +151,7 @@ class Lake:
         """Replace the partitions present in ``df``; other partitions are untouched."""
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).format(self.fmt).save(self.path(layer, table)))
-        return self.register(layer, table, partitioned=True)
+        return self.register(layer, table, partitioned=True, written=df)
 
     def clear_partitions(self, layer: str, table: str, partition_col: str, values: Sequence[str]) -> None:
         """Empty whole partitions (a month that no longer has rows) through Spark's overwrite."""
@@ -176,7 +181,7 @@ class Lake:
         if partition_col:
             w = w.partitionBy(partition_col)
         w.save(self.path(layer, table))
-        return self.register(layer, table, partitioned=partition_col is not None)
+        return self.register(layer, table, partitioned=partition_col is not None, written=df)
 
     def overwrite(self, df: DataFrame, layer: str, table: str, partition_col: str | None = None) -> str:
         """Replace the whole table."""
@@ -184,7 +189,7 @@ class Lake:
         if partition_col:
             w = w.partitionBy(partition_col)
         w.save(self.path(layer, table))
-        return self.register(layer, table, partitioned=partition_col is not None)
+        return self.register(layer, table, partitioned=partition_col is not None, written=df, replaced=True)
 
     # ------------------------------------------------------------ load log
 
@@ -199,13 +204,35 @@ class Lake:
         ).withColumn("loaded_at", F.current_timestamp())
         rows.coalesce(1).write.mode("append").parquet(self.log_path(layer, table))
 
-    def loaded_files(self, layer: str, table: str) -> dict[str, int]:
-        """Latest committed ``{period: file_id}`` of a table, from its load log."""
+    def loads(self, layer: str, table: str) -> dict[str, tuple[int, int]]:
+        """Latest committed ``{period: (file_id, row_count)}`` of a table, from its load log."""
         if not path_exists(self.spark, self.log_path(layer, table)):
             return {}
         try:
             log = self.spark.read.parquet(self.log_path(layer, table))
         except AnalysisException:
             return {}
-        latest = log.groupBy("period").agg(F.max_by("file_id", "loaded_at").alias("file_id"))
-        return {r.period: int(r.file_id) for r in latest.collect()}
+        latest = log.groupBy("period").agg(F.max_by(F.struct("file_id", "row_count"), "loaded_at").alias("load"))
+        return {r.period: (int(r.load.file_id), int(r.load.row_count)) for r in latest.collect()}
+
+    def loaded_files(self, layer: str, table: str) -> dict[str, int]:
+        """Latest committed ``{period: file_id}`` of a table, from its load log."""
+        return {period: file_id for period, (file_id, _) in self.loads(layer, table).items()}
+
+    # ------------------------------------------------------------ rebuilds under way
+
+    def _rebuild_path(self) -> str:
+        return f"{self.root}/_loads/rebuilds"
+
+    def log_rebuild(self, period: str, months: Sequence[str]) -> None:
+        """Record the months still to be rebuilt after a period's reload; none once they are."""
+        row = self.spark.createDataFrame([(period, list(months))], "period string, months array<string>")
+        row.withColumn("logged_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(self._rebuild_path())
+
+    def months_to_rebuild(self, period: str) -> set[str]:
+        """Months that a stopped reload of the period left to rebuild."""
+        if not path_exists(self.spark, self._rebuild_path()):
+            return set()
+        log = self.spark.read.schema("period string, months array<string>, logged_at timestamp").parquet(self._rebuild_path())
+        last = log.filter(F.col("period") == period).agg(F.max_by("months", "logged_at").alias("months")).first()
+        return set(last.months or [])

@@ -1,10 +1,9 @@
 """Bronze, silver and gold jobs, and the registered queries built on them.
 
 * Bronze: the current file of each month, conformed, partitioned by
-  ``source_period``.  Months are committed by dynamic-overwrite writes of
-  whole partitions (small months share a commit) and then recorded in a load
-  log, so a stopped load restarts where it stopped: committed months whose
-  file is unchanged are skipped and a partly written month is replaced whole.
+  ``source_period``.  Each month is one dynamic-overwrite commit, then an
+  entry in a load log, so a stopped load restarts where it stopped: months
+  that are stored whole are skipped and any other month is replaced.
 * Silver: bronze trips picked up in the analysed months, six columns,
   partitioned by ``year_month``.  A rebuild replaces the months it covers and
   empties a month that has no rows left.
@@ -83,12 +82,12 @@ class TripSource:
             raise ValueError("nothing was landed")
         return cls(manifest, layouts)
 
-    def as_of(self, moment: dt.datetime) -> "TripSource":
-        """The source as it was known at ``moment``: later publications not yet seen."""
-        m = self.manifest.withColumn(
-            "published_at",
-            F.when(F.col("published_at") <= ntz_literal(moment), F.col("published_at")),
-        )
+    def as_of(self, moment: dt.datetime, period: str | None = None) -> "TripSource":
+        """The source as known at ``moment``: later publications, of ``period`` only if given, not yet seen."""
+        seen = F.col("published_at") <= ntz_literal(moment)
+        if period is not None:
+            seen |= F.col("period") != period
+        m = self.manifest.withColumn("published_at", F.when(seen, F.col("published_at")))
         return TripSource(m, self.layouts)
 
     def file_row_counts(self, file_ids: Sequence[int]) -> DataFrame:
@@ -103,34 +102,25 @@ class TripSource:
 # ---------------------------------------------------------------- bronze
 
 
-# Most source rows one bronze commit may hold; small periods share a commit.
-MAX_ROWS_PER_COMMIT = 50_000_000
-
-
-def commit_batches(rows: list, max_rows: int) -> list[list]:
-    """Group periods, in order, into commits of at most ``max_rows`` rows (one period may exceed it)."""
-    batches: list[list] = []
-    size = 0
-    for r in rows:
-        if batches and size + r.row_count <= max_rows:
-            batches[-1].append(r)
-            size += r.row_count
-        else:
-            batches.append([r])
-            size = r.row_count
-    return batches
+def bronze_counts(lake: Lake) -> dict[str, int]:
+    """Stored rows of each source period, whatever the load log says."""
+    if not lake.exists(*BRONZE):
+        return {}
+    lake.register(*BRONZE, partitioned=True)
+    rows = lake.read(*BRONZE).groupBy("source_period").agg(F.count(F.lit(1)).alias("n"))
+    return {r.source_period: r.n for r in rows.collect()}
 
 
 def load_bronze(
-    lake: Lake, source: TripSource, first: str = LOAD_FIRST, last: str = LOAD_LAST,
-    resume: bool = True, max_rows_per_commit: int = MAX_ROWS_PER_COMMIT,
+    lake: Lake, source: TripSource, first: str = LOAD_FIRST, last: str = LOAD_LAST, resume: bool = True,
 ) -> DataFrame:
     """Load the current file of each period of ``first..last`` into bronze.
 
-    Periods are committed in batches, each one dynamic-overwrite write that
-    replaces exactly its periods, then recorded in the load log.  With
-    ``resume``, periods whose logged file is already the current one are
-    skipped, so a restart after a stop loads only what was not committed.
+    Each period is one dynamic-overwrite commit that replaces its partition,
+    then an entry in the load log.  With ``resume``, a period is skipped if
+    its current file is logged and bronze holds as many rows of it as were
+    logged, so a restart after a stop loads only what is not there.  A period
+    without a current file that has rows keeps none in bronze.
 
     Returns one row per period: period, file_id, status ('ok', 'empty' or
     'missing') and rows_loaded (bronze rows of that period after the load).
@@ -141,23 +131,17 @@ def load_bronze(
     schema = "file_id bigint, row_count bigint"
     counts = source.file_row_counts(list(files)).collect() if files else []
     counts = spark.createDataFrame(counts, schema)
-    status = period_status(spark, source.manifest, counts, first, last).collect()
-    done = lake.loaded_files(*BRONZE) if resume and lake.exists(*BRONZE) else {}
-    pending = [r for r in sorted(status, key=lambda r: r.period)
-               if r.status == "ok" and done.get(r.period) != r.file_id]
-    for batch in commit_batches(pending, max_rows_per_commit):
-        rows = bronze_of_files(source.layouts, {r.file_id: r.period for r in batch})
-        lake.replace_partitions(rows, *BRONZE, "source_period")
-        lake.log_loads(*BRONZE, [(r.period, r.file_id, r.row_count) for r in batch])
-    loaded_rows: dict[str, int] = {}
-    if lake.exists(*BRONZE):
-        lake.register(*BRONZE, partitioned=True)
-        loaded = lake.read(*BRONZE).groupBy("source_period").agg(F.count(F.lit(1)).alias("n"))
-        loaded_rows = {r.source_period: r.n for r in loaded.collect()}
-    report = [
-        (r.period, r.file_id, r.status, int(loaded_rows.get(r.period, 0)) if r.status == "ok" else 0)
-        for r in status
-    ]
+    status = sorted(period_status(spark, source.manifest, counts, first, last).collect(), key=lambda r: r.period)
+    stored = bronze_counts(lake)
+    done = lake.loads(*BRONZE) if resume else {}
+    for r in status:
+        if r.status != "ok" or done.get(r.period) == (r.file_id, r.row_count) and stored.get(r.period) == r.row_count:
+            continue
+        lake.replace_partitions(bronze_of_files(source.layouts, {r.file_id: r.period}), *BRONZE, "source_period")
+        lake.log_loads(*BRONZE, [(r.period, r.file_id, r.row_count)])
+    lake.clear_partitions(*BRONZE, "source_period", [r.period for r in status if r.status != "ok" and stored.get(r.period)])
+    loaded_rows = bronze_counts(lake)
+    report = [(r.period, r.file_id, r.status, int(loaded_rows.get(r.period, 0))) for r in status]
     return spark.createDataFrame(
         report, "period string, file_id bigint, status string, rows_loaded bigint"
     ).orderBy("period")
@@ -245,12 +229,16 @@ def reload_period(lake: Lake, source: TripSource, period: str,
     """Reload one period's current file into bronze and rebuild the silver months it feeds.
 
     The months fed before the reload are rebuilt too, so rows of a superseded
-    file leave silver even where the new file has none.
+    file leave silver even where the new file has none.  They are recorded
+    before bronze changes, so a reload that was stopped can be run again.
     """
-    before = months_fed_by(lake, period, months)
+    before = months_fed_by(lake, period, months) | lake.months_to_rebuild(period)
+    lake.log_rebuild(period, sorted(before))
     load_bronze(lake, source, period, period)
     after = months_fed_by(lake, period, months)
-    return refine_silver(lake, months, sorted(before | after))
+    rebuilt = refine_silver(lake, months, sorted(before | after))
+    lake.log_rebuild(period, [])
+    return rebuilt
 
 
 # ---------------------------------------------------------------- quality split
@@ -361,7 +349,7 @@ def reload_republished_period(spark: SparkSession, data_dir: str, period: str =
         raise ValueError(f"period {period} has no republication")
     before = pubs[0].published_at - dt.timedelta(microseconds=1)
     lake = Lake.fresh(spark, "reload_republished_period")
-    load_bronze(lake, source.as_of(before))
+    load_bronze(lake, source.as_of(before, period))
     refine_silver(lake)
     reload_period(lake, source, period)
     silver = lake.read(*SILVER)

@@ -19,21 +19,6 @@ from pyspark.sql import functions as F
 MAX_PERIODS = 100_000
 
 
-def period_list(first: str, last: str) -> list[str]:
-    """Months 'yyyy-MM' from ``first`` to ``last`` inclusive."""
-    y, m = (int(x) for x in first.split("-"))
-    ly, lm = (int(x) for x in last.split("-"))
-    if (y, m) > (ly, lm):
-        raise ValueError(f"empty period range {first}..{last}")
-    out = []
-    while (y, m) <= (ly, lm):
-        out.append(f"{y:04d}-{m:02d}")
-        y, m = (y + (m == 12), m % 12 + 1)
-        if len(out) > MAX_PERIODS:
-            raise ValueError("period range too long")
-    return out
-
-
 def period_frame(spark: SparkSession, first: str, last: str) -> DataFrame:
     """One row per month of the range, built by Spark (``sequence`` + ``explode``)."""
     start = dt.date.fromisoformat(first + "-01")
