@@ -12,7 +12,8 @@ set, so:
    difference, and linked documents agree in some lane (pigeonhole).  Joining
    on a document's rarest lanes, one more than may differ, finds every link.
 4. Documents that meet in a lane are compared exactly: first each with the
-   smallest, then only those that are still in different components.
+   smallest, then, where different components meet, block by block; a block
+   reports only the links that join components.
 """
 
 from __future__ import annotations
@@ -32,6 +33,10 @@ from tierlake.operators.graph import connected_components
 SHINGLE_WORDS = 5
 #: Sets below this size keep each shingle in a lane of its own.
 SMALL_SET = 64
+COMPARED_PAIRS = 256
+#: Documents that may still link are compared in blocks of about so many.
+BLOCK_DOCUMENTS = 256
+MATRIX_COLUMNS = 8192
 
 
 def _shingles(block: WordBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -129,7 +134,7 @@ def _lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _meetings(texts: DataFrame) -> DataFrame:
     """``lane, doc_id`` for the rarest lanes of each document that others share."""
-    lanes = texts.mapInArrow(_lanes, "doc_id long, band int, lane long, spare long").checkpoint()
+    lanes = texts.mapInArrow(_lanes, "doc_id long, band int, lane long, spare long")
     shared = lanes.groupBy("lane").agg(F.count("*").alias("n")).filter("n > 1")
     own = Window.partitionBy("doc_id", "band")
     ranked = lanes.join(shared, "lane").withColumn("place", F.row_number().over(own.orderBy("n", "lane"))).withColumn("shared", F.count("*").over(own))
@@ -139,16 +144,19 @@ def _meetings(texts: DataFrame) -> DataFrame:
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sides = []
-        for name in ("src_text", "dst_text"):
-            parts = [(d + b.first, h) for b in word_blocks(batch.column(name), lower=True) for d, h in [_shingles(b)]]
-            sides.append([np.concatenate(x) for x in zip(*parts)] if parts else [np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)])
-        rows = np.concatenate([sides[0][0], sides[1][0]])
-        keys = np.concatenate([sides[0][1], sides[1][1]]) ^ mix(rows.astype(np.uint64) + np.uint64(1))
-        union = np.bincount(rows[~pd.Series(keys).duplicated().to_numpy()], minlength=len(batch))
-        both = np.bincount(rows, minlength=len(batch)) - union
-        linked = pa.array((100 * both >= 75 * union) & (union > 0))
-        yield batch.select(["src", "dst"]).filter(linked)
+        for first in range(0, len(batch), COMPARED_PAIRS):
+            some = batch.slice(first, COMPARED_PAIRS)
+            found = [
+                (documents + block.first, hashes)
+                for side in ("src_text", "dst_text")
+                for block in word_blocks(some.column(side), lower=True)
+                for documents, hashes in [_shingles(block)]
+            ]
+            rows, hashes = (np.concatenate(x) for x in zip(*found))
+            again = pd.Series(hashes ^ mix(rows.astype(np.uint64) + np.uint64(1))).duplicated().to_numpy()
+            both = np.bincount(rows[again], minlength=len(some))
+            union = np.bincount(rows[~again], minlength=len(some))
+            yield some.select(["src", "dst"]).filter(pa.array((100 * both >= 75 * union) & (union > 0)))
 
 
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -157,6 +165,45 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(src, "src").join(dst, "dst").select("src", "dst", "src_text", "dst_text").mapInArrow(_similar, "src long, dst long")
 
 
+def _common_shingles(documents: np.ndarray, hashes: np.ndarray, size: int) -> np.ndarray:
+    """How many shingles each two of ``size`` documents share."""
+    codes, distinct = pd.factorize(hashes)
+    shared = np.bincount(codes, minlength=len(distinct)) > 1
+    place = np.cumsum(shared) - 1
+    kept = shared[codes]
+    columns, rows = place[codes[kept]], documents[kept]
+    order = np.argsort(columns, kind="stable")
+    columns, rows = columns[order], rows[order]
+    common = np.zeros((size, size), dtype=np.float32)
+    for first in range(0, int(shared.sum()), MATRIX_COLUMNS):
+        own = slice(*np.searchsorted(columns, [first, first + MATRIX_COLUMNS]))
+        matrix = np.zeros((size, MATRIX_COLUMNS), dtype=np.float32)
+        matrix[rows[own], columns[own] - first] = 1
+        common += matrix @ matrix.T
+    return common.astype(np.int64)
+
+
+def _new_links(table: pa.Table) -> pa.Table:
+    """Links between documents of different components, as few as join those components."""
+    found = [
+        (documents + block.first, hashes)
+        for block in word_blocks(table.column("text").combine_chunks(), lower=True)
+        for documents, hashes in [_shingles(block)]
+    ]
+    documents, hashes = (np.concatenate(x) for x in zip(*found))
+    common = _common_shingles(documents, hashes, len(table))
+    sizes = np.bincount(documents, minlength=len(table))
+    component = table.column("component").to_numpy().copy()
+    linked = (100 * common >= 75 * (sizes[:, None] + sizes - common)) & (component[:, None] != component)
+    ids, links = table.column("doc_id").to_numpy(), []
+    for a, b in zip(*np.nonzero(np.triu(linked))):
+        if component[a] != component[b]:
+            component[component == component[b]] = component[a]
+            links.append((ids[a], ids[b]))
+    src, dst = zip(*links) if links else ((), ())
+    return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
+
+
 def _components(texts: DataFrame) -> DataFrame:
     """``id, component`` of the documents by their links."""
     meetings = _meetings(texts)
@@ -166,16 +213,17 @@ def _components(texts: DataFrame) -> DataFrame:
     links = _links(stars, texts).checkpoint()
     labels = connected_components(nodes, links)
 
+    # Lanes where several components meet may still hide links between them.
     members = meetings.join(labels.withColumnRenamed("id", "doc_id"), "doc_id")
-    groups = members.groupBy("lane", "component").agg(F.count("*").alias("n"))
-    largest = groups.groupBy("lane").agg(F.count("*").alias("groups"), F.max_by("component", F.struct("n", "component")).alias("largest"))
-    open_ = members.join(largest.filter("groups > 1").drop("groups"), "lane")
-    # Members of the largest group meet only those outside it.
-    outside = open_.filter("component != largest").select("lane", F.col("doc_id").alias("src"), F.col("component").alias("src_component"))
-    others = open_.select("lane", F.col("doc_id").alias("dst"), F.col("component").alias("dst_component"), "largest")
-    apart = (F.col("src_component") != F.col("dst_component")) & ((F.col("dst_component") == F.col("largest")) | (F.col("src") < F.col("dst")))
-    met = outside.join(others, "lane").filter(apart).select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
-    rest = _links(met.join(stars, ["src", "dst"], "left_anti"), texts)
+    open_lanes = members.groupBy("lane").agg(F.min("doc_id").alias("dst"), F.min("component").alias("a"), F.max("component").alias("b")).filter("a != b")
+    near = members.join(open_lanes.select("lane", "dst"), "lane").select(F.col("doc_id").alias("src"), "dst").distinct().checkpoint()
+    clusters = connected_components(near.select(F.col("src").alias("id")), near).withColumnRenamed("component", "cluster")
+    blocks = F.ceil(F.col("n") / BLOCK_DOCUMENTS)
+    dealt = clusters.join(clusters.groupBy("cluster").agg(F.count("*").alias("n")), "cluster").join(labels, "id")
+    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("id"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    dealt = dealt.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+    compared = dealt.select("cluster", "low", "high", F.col("id").alias("doc_id"), "component").join(texts, "doc_id")
+    rest = compared.groupBy("cluster", "low", "high").applyInArrow(_new_links, "src long, dst long")
     return connected_components(nodes, links.unionByName(rest).checkpoint())
 
 
