@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+EDGES_PER_PARTITION = 10_000
+
 
 def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
@@ -23,22 +25,28 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
 
     ``nodes``: column ``id``.  ``edges``: columns ``src``, ``dst`` (undirected).
     Returns ``id``, ``component``.  Converges in at most diameter + 1 rounds.
+    Only nodes with edges take part in the rounds, in partitions sized by the
+    number of edges: a small graph does not pay for many nearly empty files.
     """
     und = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     ).filter(F.col("src") != F.col("dst")).distinct()
     und = _checkpoint(und)
-    labels = _checkpoint(nodes.select("id", F.col("id").alias("component")).distinct())
-    for i in range(max_iter):
+    parts = und.count() // EDGES_PER_PARTITION + 1
+    und = und.coalesce(parts)
+    labels = und.groupBy(F.col("src").alias("id")).agg(F.min("dst").alias("component"))
+    labels = _checkpoint(labels.select("id", F.least("id", "component").alias("component")).coalesce(parts))
+    for _ in range(max_iter):
         offered = und.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), "component")
-        new = labels.unionByName(offered).groupBy("id").agg(F.min("component").alias("component"))
-        new = _checkpoint(new)
-        changed = new.join(labels.withColumnRenamed("component", "old"), "id").filter(
-            F.col("component") < F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels
+            F.col("dst").alias("id"), "component", F.lit(None).alias("old"))
+        own = labels.select("id", "component", F.col("component").alias("old"))
+        new = own.unionByName(offered).groupBy("id").agg(
+            F.min("component").alias("component"), F.max("old").alias("old"))
+        new = _checkpoint(new.coalesce(parts))
+        labels = new.select("id", "component")
+        if new.filter(F.col("component") < F.col("old")).isEmpty():
+            return nodes.select("id").distinct().join(labels, "id", "left").select(
+                "id", F.coalesce("component", "id").alias("component"))
     raise RuntimeError("connected components did not converge")
 
 
