@@ -13,7 +13,7 @@ set, so:
    on a document's rarest lanes, one more than may differ, finds every link.
 4. Documents that meet in a lane are compared exactly: first each with the
    smallest, then, where different components meet, block by block; a block
-   reports only the links that join components.
+   reports only which components its links join.
 """
 
 from __future__ import annotations
@@ -184,7 +184,7 @@ def _common_shingles(documents: np.ndarray, hashes: np.ndarray, size: int) -> np
 
 
 def _new_links(table: pa.Table) -> pa.Table:
-    """Links between documents of different components, as few as join those components."""
+    """Pairs of components that a link joins, as few as join them all."""
     found = [
         (documents + block.first, hashes)
         for block in word_blocks(table.column("text").combine_chunks(), lower=True)
@@ -193,13 +193,14 @@ def _new_links(table: pa.Table) -> pa.Table:
     documents, hashes = (np.concatenate(x) for x in zip(*found))
     common = _common_shingles(documents, hashes, len(table))
     sizes = np.bincount(documents, minlength=len(table))
-    component = table.column("component").to_numpy().copy()
+    names = table.column("component").to_numpy()
+    component = names.copy()
     linked = (100 * common >= 75 * (sizes[:, None] + sizes - common)) & (component[:, None] != component)
-    ids, links = table.column("doc_id").to_numpy(), []
+    links = []
     for a, b in zip(*np.nonzero(np.triu(linked))):
         if component[a] != component[b]:
             component[component == component[b]] = component[a]
-            links.append((ids[a], ids[b]))
+            links.append((names[a], names[b]))
     src, dst = zip(*links) if links else ((), ())
     return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
 
@@ -211,7 +212,7 @@ def _components(texts: DataFrame) -> DataFrame:
     hubs = meetings.groupBy("lane").agg(F.min("doc_id").alias("dst"))
     stars = meetings.join(hubs, "lane").filter("doc_id != dst").select(F.col("doc_id").alias("src"), "dst").distinct().checkpoint()
     links = _links(stars, texts).checkpoint()
-    labels = connected_components(nodes, links)
+    labels = connected_components(nodes, links).checkpoint()
 
     # Lanes where several components meet may still hide links between them.
     members = meetings.join(labels.withColumnRenamed("id", "doc_id"), "doc_id")
@@ -224,7 +225,9 @@ def _components(texts: DataFrame) -> DataFrame:
     dealt = dealt.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
     compared = dealt.select("cluster", "low", "high", F.col("id").alias("doc_id"), "component").join(texts, "doc_id")
     rest = compared.groupBy("cluster", "low", "high").applyInArrow(_new_links, "src long, dst long")
-    return connected_components(nodes, links.unionByName(rest).checkpoint())
+    merged = connected_components(labels.select(F.col("component").alias("id")), rest.checkpoint())
+    merged = merged.select(F.col("id").alias("part"), F.col("component").alias("whole"))
+    return labels.join(merged, labels["component"] == merged["part"]).select("id", F.col("whole").alias("component"))
 
 
 def near_duplicate_components(documents: DataFrame) -> DataFrame:
