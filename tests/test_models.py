@@ -34,13 +34,16 @@ def test_fare_regression_matches_numpy(spark, sf_dir, duck):
         assert got[term].training_rows == len(x)
 
 
-def test_forecast_beats_zero_on_held_out_month(spark, sf_dir):
+def test_forecast_beats_last_week_on_held_out_month(spark, sf_dir):
     trips = analysed_trips(spark, sf_dir)
     bt = M.forecast_backtest(trips, ["2023-01", "2023-02", "2023-03", "2023-04"], "2023-05").first()
-    assert bt.mae_seasonal < bt.mae_zero
+    assert bt.mae_seasonal < bt.mae_last_week
     fc = M.hourly_demand_forecast(spark, sf_dir)
-    hours = fc.select("forecast_hour").distinct().collect()
-    assert all(dt.datetime(2023, 6, 1) <= r.forecast_hour < dt.datetime(2023, 6, 8) for r in hours)
+    hours = {dt.datetime(2023, 6, 1) + dt.timedelta(hours=h) for h in range(7 * 24)}
+    zones = {r[0] for r in trips.select("pu_location_id").distinct().collect()} - {None}
+    rows = fc.collect()
+    assert len(rows) == len(hours) * len(zones)
+    assert {(r.pu_location_id, r.forecast_hour) for r in rows} == {(z, h) for z in zones for h in hours}
 
 
 def test_tip_model_is_calibrated(spark, sf_dir):
@@ -52,9 +55,11 @@ def test_tip_model_is_calibrated(spark, sf_dir):
 
 def test_clusters_cover_plausible_trips(spark, sf_dir):
     out = M.trip_profile_clusters(spark, sf_dir).collect()
-    assert len(out) == 5
+    trips = analysed_trips(spark, sf_dir)
+    assert [r.cluster for r in out] == [-1, 0, 1, 2, 3, 4]
     assert all(r.trips > 0 for r in out)
-    assert sum(r.trips for r in out) == M.profile_rows(analysed_trips(spark, sf_dir)).count()
+    assert sum(r.trips for r in out) == trips.count()
+    assert sum(r.trips for r in out if r.cluster >= 0) == M.profile_rows(trips).count()
 
 
 def test_clusters_explain_held_out_variance(spark, sf_dir):

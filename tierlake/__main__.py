@@ -1,7 +1,7 @@
 """Command line: run the layered job or print a report.
 
     python -m tierlake layers --data DIR --lake ROOT [--name taxi] [--first 2023-01 --last 2023-07]
-    python -m tierlake report NAME --data DIR [--limit 50]
+    python -m tierlake report NAME --data DIR [--limit 50 | --out DIR]
 
 Spark settings come from the environment (spark-submit options or
 spark-defaults.conf); the command only builds or reuses the session.
@@ -43,6 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     report.add_argument("name", choices=sorted(_reports()))
     report.add_argument("--data", required=True)
     report.add_argument("--limit", type=int, default=50)
+    report.add_argument("--out", help="new folder for all rows as Parquet; without it the first --limit rows are printed")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("tierlake").getOrCreate()
@@ -55,6 +56,8 @@ def main(argv: list[str] | None = None) -> int:
         refine_silver(lake)
         refresh_gold(lake)
         serve_monthly(spark, lake).show(100, False)
+    elif args.out:
+        _reports()[args.name](spark, args.data).write.parquet(args.out)
     else:
         _reports()[args.name](spark, args.data).show(args.limit, False)
     return 0

@@ -126,7 +126,8 @@ def tip_features(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return card.select(
         (F.col("tip_amount") > 0).cast("double").alias("label"),
         F.coalesce("trip_distance", F.lit(0.0)).alias("trip_distance"),
-        F.coalesce(F.greatest(F.least(d, F.lit(300.0)), F.lit(0.0)), F.lit(0.0)).alias("duration_minutes"),
+        # Damps day-long and negative durations and keeps their order.
+        F.coalesce(F.signum(d) * F.log1p(F.abs(d)), F.lit(0.0)).alias("log_duration"),
         F.col("fare_amount"),
         F.coalesce("passenger_count", F.lit(1.0)).alias("passenger_count"),
         F.sin(hour * (2 * math.pi / 24)).alias("hour_sin"),
@@ -136,9 +137,9 @@ def tip_features(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def tip_probability_model_of(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    data = tip_features(trips, zones)
+    data = tip_features(trips, zones).persist()  # read by every fitting and scoring step
     train, test = data.randomSplit([0.8, 0.2], seed=SEED)
-    numeric = ["trip_distance", "duration_minutes", "fare_amount", "passenger_count", "hour_sin", "hour_cos"]
+    numeric = ["trip_distance", "log_duration", "fare_amount", "passenger_count", "hour_sin", "hour_cos"]
     pipe = Pipeline(stages=[
         StringIndexer(inputCol="pu_service_zone", outputCol="zone_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["zone_idx"], outputCols=["zone_vec"], handleInvalid="keep"),
@@ -155,6 +156,7 @@ def tip_probability_model_of(trips: DataFrame, zones: DataFrame) -> DataFrame:
         F.avg("label").alias("base_rate"),
         F.avg(vector_to_array("probability")[1]).alias("mean_probability"),
     ).first()
+    data.unpersist()
     lr = model.stages[-1]
     labels = model.stages[0].labels
     names = numeric + [f"pu_service_zone={z}" for z in labels] + ["pu_service_zone=<unseen>"]
@@ -183,6 +185,11 @@ def _calendar(spark: SparkSession, first: dt.date, last: dt.date) -> DataFrame:
     return spark.range(1).select(days.alias("day"))
 
 
+def _month_after(month: str) -> dt.date:
+    y, m = (int(x) for x in month.split("-"))
+    return dt.date(y + (m == 12), m % 12 + 1, 1)
+
+
 def seasonal_profile(trips: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """Mean pickups per (zone, weekday, hour) over every date of ``first..last``.
 
@@ -199,18 +206,28 @@ def seasonal_profile(trips: DataFrame, first: dt.date, last: dt.date) -> DataFra
         "pu_location_id", "weekday", "hour", (F.col("trips") / F.col("days")).alias("expected_trips"))
 
 
+def zone_hours(zones: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Each row of ``zones`` once for every hour of the dates ``first..last``: day, weekday and hour."""
+    days = F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("interval 1 day")))
+    hours = F.explode(F.sequence(F.lit(0), F.lit(23)))
+    return zones.select("*", days.alias("day")).select(
+        "*", (F.weekday("day") + 1).cast("int").alias("weekday"), hours.alias("hour"))
+
+
 def hourly_demand_forecast_of(trips: DataFrame, months=ANALYSED_MONTHS, horizon_days: int = 7) -> DataFrame:
+    """One row per zone with trips and hour of the horizon; 0 where the zone had no trips at such an hour."""
     first = dt.date.fromisoformat(min(months) + "-01")
-    y, m = (int(x) for x in max(months).split("-"))
-    after = dt.date(y + (m == 12), m % 12 + 1, 1)
+    after = _month_after(max(months))
     profile = seasonal_profile(trips, first, after - dt.timedelta(days=1))
-    future = _calendar(trips.sparkSession, after, after + dt.timedelta(days=horizon_days - 1)).select(
-        "day", (F.weekday("day") + 1).cast("int").alias("weekday"))
-    # Equi-join on weekday: each profile slot meets the future dates of its weekday.
-    out = profile.join(F.broadcast(future), "weekday")
+    slot = (F.col("weekday") * 24 + F.col("hour")).cast("int")
+    # A zone has at most 168 slots, so they fit one map and the trips are read once.
+    zones = profile.groupBy("pu_location_id").agg(
+        F.map_from_entries(F.collect_list(F.struct(slot, "expected_trips"))).alias("expected"))
     hour_start = F.make_timestamp_ntz(F.year("day"), F.month("day"), F.dayofmonth("day"),
                                       F.col("hour"), F.lit(0), F.lit(0))
-    return out.select("pu_location_id", hour_start.alias("forecast_hour"), "expected_trips")
+    return zone_hours(zones, after, after + dt.timedelta(days=horizon_days - 1)).select(
+        "pu_location_id", hour_start.alias("forecast_hour"),
+        F.coalesce(F.try_element_at("expected", slot), F.lit(0.0)).alias("expected_trips"))
 
 
 def hourly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,20 +236,27 @@ def hourly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_backtest(trips: DataFrame, train_months, test_month: str) -> DataFrame:
-    """Mean absolute error per zone-hour of the seasonal forecast on a held-out month."""
+    """Mean absolute error over every zone and hour of a held-out month, hours without trips included.
+
+    ``mae_seasonal`` is that of the seasonal forecast, ``mae_last_week`` that of
+    repeating the week before the month.
+    """
     train = trips.filter(F.col("year_month").isin(list(train_months)))
     first = dt.date.fromisoformat(min(train_months) + "-01")
-    ty, tm = (int(x) for x in test_month.split("-"))
-    test_first = dt.date(ty, tm, 1)
-    profile = seasonal_profile(train, first, test_first - dt.timedelta(days=1))
-    actual = trips.filter((F.col("year_month") == test_month) & F.col("pu_location_id").isNotNull()).select(
+    start, after = dt.date.fromisoformat(test_month + "-01"), _month_after(test_month)
+    week, day = start - dt.timedelta(days=7), dt.timedelta(days=1)
+    seasonal = seasonal_profile(train, first, start - day).withColumnRenamed("expected_trips", "seasonal")
+    last_week = seasonal_profile(train.filter(wall_clock_date(PICKUP) >= F.lit(week)), week, start - day)
+    actual = trips.filter(F.col("year_month") == test_month).groupBy(
         "pu_location_id", wall_clock_date(PICKUP).alias("day"), hour_of_day(PICKUP).alias("hour"),
-    ).groupBy("pu_location_id", "day", "hour").agg(F.count(F.lit(1)).alias("actual"))
-    actual = actual.withColumn("weekday", (F.weekday("day") + 1).cast("int"))
-    joined = actual.join(profile, ["pu_location_id", "weekday", "hour"], "left")
+    ).agg(F.count(F.lit(1)).alias("actual"))
+    zones = trips.select("pu_location_id").filter(F.col("pu_location_id").isNotNull()).distinct()
+    slot = ["pu_location_id", "weekday", "hour"]
+    joined = zone_hours(zones, start, after - day).join(actual, ["pu_location_id", "day", "hour"], "left").join(
+        seasonal, slot, "left").join(last_week, slot, "left").fillna(0)
     return joined.agg(
-        F.avg(F.abs(F.col("actual") - F.coalesce("expected_trips", F.lit(0.0)))).alias("mae_seasonal"),
-        F.avg(F.abs(F.col("actual") - F.lit(0.0))).alias("mae_zero"),
+        F.avg(F.abs(F.col("actual") - F.col("seasonal"))).alias("mae_seasonal"),
+        F.avg(F.abs(F.col("actual") - F.col("expected_trips"))).alias("mae_last_week"),
     )
 
 
@@ -242,19 +266,25 @@ def forecast_backtest(trips: DataFrame, train_months, test_month: str) -> DataFr
 PROFILE_FEATURES = ["trip_distance", "duration_minutes", "fare_amount", "hour_sin", "hour_cos"]
 
 
-def profile_rows(trips: DataFrame) -> DataFrame:
-    """Plausible trips with the clustering features."""
+def profile_features(trips: DataFrame) -> DataFrame:
+    """The clustering features of every trip, and whether they are ``plausible``."""
     d = duration_minutes(PICKUP, DROPOFF)
     hour = hour_of_day(PICKUP)
     rows = trips.select(
         "trip_distance", d.alias("duration_minutes"), "fare_amount", hour.alias("hour"),
         F.sin(hour * (2 * math.pi / 24)).alias("hour_sin"), F.cos(hour * (2 * math.pi / 24)).alias("hour_cos"),
     )
-    return rows.filter(
+    plausible = (
         (F.col("trip_distance") > 0) & (F.col("trip_distance") <= 100)
         & (F.col("duration_minutes") > 0) & (F.col("duration_minutes") <= 300)
         & (F.col("fare_amount") > 0)
     )
+    return rows.withColumn("plausible", F.coalesce(plausible, F.lit(False)))
+
+
+def profile_rows(trips: DataFrame) -> DataFrame:
+    """Plausible trips with the clustering features."""
+    return profile_features(trips).filter("plausible")
 
 
 def fit_trip_profiles(rows: DataFrame, k: int = 5):
@@ -268,9 +298,12 @@ def fit_trip_profiles(rows: DataFrame, k: int = 5):
 
 
 def trip_profile_clusters_of(trips: DataFrame, k: int = 5) -> DataFrame:
-    rows = profile_rows(trips)
-    assigned = fit_trip_profiles(rows, k).transform(rows)
-    return assigned.groupBy("cluster").agg(
+    """Size and means of each cluster; trips with implausible values are reported as cluster -1."""
+    rows = profile_features(trips)
+    plausible = rows.filter("plausible")
+    assigned = fit_trip_profiles(plausible, k).transform(plausible).select(*rows.columns, "cluster")
+    others = rows.filter("not plausible").withColumn("cluster", F.lit(-1))
+    return assigned.unionByName(others).groupBy("cluster").agg(
         F.count(F.lit(1)).alias("trips"),
         F.avg("trip_distance").alias("avg_distance"),
         F.avg("duration_minutes").alias("avg_minutes"),

@@ -634,9 +634,12 @@ FROM v
 
 
 def vendor_payment_cube_of(trips: DataFrame) -> DataFrame:
-    cube = trips.cube("vendor_id", "payment_type").agg(
-        F.count(F.lit(1)).alias("trips"),
-        _sum0("total_amount").alias("amount"),
+    # Subtotals come from the few finest groups, not from a copy of every trip per level.
+    finest = trips.groupBy("vendor_id", "payment_type").agg(
+        F.count(F.lit(1)).alias("trips"), _sum0("total_amount").alias("amount"))
+    cube = finest.cube("vendor_id", "payment_type").agg(
+        F.sum("trips").alias("trips"),
+        F.sum("amount").alias("amount"),
         F.grouping("vendor_id").alias("gv"),
         F.grouping("payment_type").alias("gp"),
     )

@@ -209,10 +209,11 @@ FROM g
 def revenue_rollup_borough_zone_of(trips: DataFrame, zones: DataFrame) -> DataFrame:
     lookup = bounded_broadcast(zones.select(
         F.col("location_id").alias("pu_location_id"), "borough", "zone"))
-    joined = trips.join(lookup, "pu_location_id", "left")
-    rolled = joined.rollup("borough", "pu_location_id").agg(
-        F.count(F.lit(1)).alias("trips"),
-        _sum0("total_amount").alias("amount"),
+    per_zone = trips.groupBy("pu_location_id").agg(
+        F.count(F.lit(1)).alias("trips"), _sum0("total_amount").alias("amount"))
+    rolled = per_zone.join(lookup, "pu_location_id", "left").rollup("borough", "pu_location_id").agg(
+        F.sum("trips").alias("trips"),
+        F.sum("amount").alias("amount"),
         F.max("zone").alias("zone"),
         F.grouping_id().alias("gid"),
     )
