@@ -22,7 +22,7 @@ from tierlake.llm.decontamination import drop_leaks
 from tierlake.llm.language_id import keep_known_languages, train_language_model
 from tierlake.llm.sentencepiece_codec import encode_texts
 from tierlake.llm.shingle_join import near_duplicate_components
-from tierlake.llm.substring_dedup import remove_repeated_passages
+from tierlake.llm.substring_dedup import cut_repeated_passages
 from tierlake.plans.lake import shared_dir
 
 
@@ -38,9 +38,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, their texts without passages that occur elsewhere too."""
-    texts = remove_repeated_passages(docs).select("doc_id", "text")
-    return docs.drop("text", "n_chars").join(texts, "doc_id").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """All documents, their texts without passages that occur elsewhere too and otherwise unchanged."""
+    texts = cut_repeated_passages(docs).select("doc_id", "text", "n_removed")
+    n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    return docs.drop("text").join(texts, "doc_id").withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ ever gathered or joined.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ COVER = (0, 1, 4, 14, 16)
 ANCHOR = WINDOW - PERIOD + 1
 _ROWS = "hash long, doc_id long, place int"
 _COVERED = np.isin(np.arange(PERIOD), COVER)
+#: Makes the texts that stay of a block, the mask of its removed words and its texts.
+TextWriter = Callable[[WordBlock, np.ndarray, pa.Array], pa.Array]
 
 
 def _anchors(block: WordBlock) -> np.ndarray:
@@ -93,7 +96,31 @@ def _mark_open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column("doc_id"), batch.column("text"), kept, pa.array(open_)], ["doc_id", "text", "lone_anchors", "open"])
 
 
-def _kept_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _joined(block: WordBlock, removed: np.ndarray, texts: pa.Array) -> pa.Array:
+    """The kept words of each document, joined by one space."""
+    data = block.data.tobytes()
+    words = [data[a:b] for a, b in zip(block.starts[~removed].tolist(), block.ends[~removed].tolist())]
+    sizes = np.bincount(block.document_of_word[~removed], minlength=block.documents)
+    return pa.array([b" ".join(words[b - n : b]).decode() for b, n in zip(np.cumsum(sizes).tolist(), sizes.tolist())], pa.string())
+
+
+def _cut(block: WordBlock, removed: np.ndarray, texts: pa.Array) -> pa.Array:
+    """The texts as they are, but for the bytes from the first to the last word of each removed passage."""
+    if not removed.any():
+        return texts
+    first = removed & ((block.position == 0) | ~np.r_[False, removed[:-1]])
+    last = removed & np.r_[first[1:] | ~removed[1:], True]
+    owners, passages = block.document_of_word[first], np.stack([block.starts[first], block.ends[last]], axis=1)
+    bounds = np.concatenate([[0], np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy())])
+    data, out = block.data.tobytes(), texts.to_pylist()
+    for document in np.unique(owners).tolist():
+        own = passages[slice(*np.searchsorted(owners, [document, document + 1]))]
+        edges = [bounds[document], *own.ravel().tolist(), bounds[document + 1]]
+        out[document] = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])).decode()
+    return pa.array(out, texts.type)
+
+
+def _kept_text(batches: Iterator[pa.RecordBatch], write: TextWriter) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in word_blocks(batch.column("text")):
             own = batch.slice(block.first, block.documents)
@@ -103,12 +130,9 @@ def _kept_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 opened = own.column("open").to_numpy(zero_copy_only=False)[block.document_of_word[starts]]
                 starts = starts[opened & ~_listed(block, batch.column("lone_windows"))[starts]]
                 removed = _spread(starts, 0, WINDOW, len(block.starts))
-            data = block.data.tobytes()
-            words = [data[a:b] for a, b in zip(block.starts[~removed].tolist(), block.ends[~removed].tolist())]
             gone = np.bincount(block.document_of_word[removed], minlength=block.documents)
-            ends = np.cumsum(block.counts - gone)
-            texts = [b" ".join(words[b - n : b]).decode() for b, n in zip(ends.tolist(), (block.counts - gone).tolist())]
-            yield pa.record_batch([own.column("doc_id"), pa.array(block.counts.astype(np.int64)), pa.array(gone.astype(np.int64)), pa.array(texts, pa.string())], ["doc_id", "n_words", "n_removed", "text"])
+            texts = write(block, removed, own.column("text"))
+            yield pa.record_batch([own.column("doc_id"), pa.array(block.counts.astype(np.int64)), pa.array(gone.astype(np.int64)), texts], ["doc_id", "n_words", "n_removed", "text"])
 
 
 def _lone_places(rows: DataFrame, name: str) -> DataFrame:
@@ -124,6 +148,15 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     copy of a passage goes.  Kept words are joined by one space.  A null text
     has no words; ids are taken as unique and not null.
     """
+    return _without_repeats(documents, _joined)
+
+
+def cut_repeated_passages(documents: DataFrame) -> DataFrame:
+    """As ``remove_repeated_passages``, but all that stands outside the removed passages stays as it is, white space too."""
+    return _without_repeats(documents, _cut)
+
+
+def _without_repeats(documents: DataFrame, write: TextWriter) -> DataFrame:
     spark = documents.sparkSession
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     anchors = _lone_places(documents.mapInArrow(_anchor_rows, _ROWS), "lone_anchors")
@@ -137,7 +170,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     opened = suspects.join(windows, "doc_id", "left")
     closed = saved.filter("not open").withColumn("lone_windows", F.lit(None).cast("array<int>"))
     columns = ["doc_id", "text", "lone_anchors", "open", "lone_windows"]
-    return opened.select(columns).unionByName(closed.select(columns)).mapInArrow(_kept_text, "doc_id long, n_words long, n_removed long, text string")
+    return opened.select(columns).unionByName(closed.select(columns)).mapInArrow(partial(_kept_text, write=write), "doc_id long, n_words long, n_removed long, text string")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
