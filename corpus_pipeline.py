@@ -20,28 +20,34 @@ from pyspark.sql import functions as F
 
 from tierlake.llm.decontamination import drop_leaks
 from tierlake.llm.language_id import keep_known_languages, train_language_model
+from tierlake.llm.row_keys import keyed_rows
 from tierlake.llm.sentencepiece_codec import encode_texts
-from tierlake.llm.shingle_join import near_duplicate_components
+from tierlake.llm.shingle_join import near_duplicate_rows
 from tierlake.llm.substring_dedup import cut_repeated_passages
 from tierlake.plans.lake import shared_dir
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language can be told, by a model of the documents' own labels."""
-    return keep_known_languages(docs, train_language_model(docs))
+    """Documents whose language can be told, by a model of the documents' own labels.
+
+    Each gets a ``row_key``, by which later stages tell rows with null or repeated ids apart.
+    """
+    return keep_known_languages(docs, train_language_model(docs)).withColumn("row_key", F.monotonically_increasing_id())
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate component; texts without words have no duplicates."""
-    kept = near_duplicate_components(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """The row with the smallest id of each near-duplicate component; texts without words have no duplicates."""
+    rows = keyed_rows(docs)
+    kept = near_duplicate_rows(rows).filter("row_key = first.row_key").select("row_key")
+    return rows.join(kept, "row_key", "left_semi").select(rows.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, their texts without passages that occur elsewhere too and otherwise unchanged."""
-    texts = cut_repeated_passages(docs).select("doc_id", "text", "n_removed")
+    rows = keyed_rows(docs)
+    texts = cut_repeated_passages(rows).select("row_key", "text", "n_removed")
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return docs.drop("text").join(texts, "doc_id").withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    return rows.drop("text").join(texts, "row_key").withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Stages of the corpus pipeline on small made-up documents."""
 
 import corpus_pipeline
+from tierlake.llm import shingle_join, substring_dedup
 
 SCHEMA = "doc_id long, text string, lang string, n_chars long"
 
@@ -26,3 +27,24 @@ def test_only_repeated_passages_are_cut(spark):
     assert {r["doc_id"]: (r["text"], r["n_chars"]) for r in out.collect()} == {
         1: (rows[0][1], len(rows[0][1])), 2: (None, 0), 3: ("First\n\n  é \n\tlast  line\n", 24), 4: ("  end ", 6), 5: ("", 0),
     }
+
+
+def test_null_and_repeated_ids(spark, tmp_path):
+    copied, other, third = numbered("a", 60), numbered("b", 60), numbered("c", 60)
+    docs = documents(spark, [(1, copied), (1, copied), (2, other), (2, third), (None, numbered("d", 60)), (None, numbered("e", 60)), (None, None)])
+    for number, stage in enumerate((corpus_pipeline.known_languages, corpus_pipeline.one_of_each_group, corpus_pipeline.without_repeated_passages)):
+        stage(spark, docs, "").write.parquet(f"{tmp_path}/{number}")
+        docs = spark.read.parquet(f"{tmp_path}/{number}")
+    kept = sorted((r["text"], r["doc_id"]) for r in docs.collect())
+    assert kept == [(copied, 1), (other, 2), (third, 2), (numbered("d", 60), None), (numbered("e", 60), None)]
+
+
+def test_operators_give_a_row_for_each_row(spark, tmp_path):
+    text = numbered("a", 60)
+    docs = documents(spark, [(5, text), (5, text), (None, text), (None, "other words"), (None, None)])
+    docs.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    key = lambda row: tuple((x is None, x) for x in row)
+    found = [tuple(r) for r in shingle_join.document_components(spark, str(tmp_path)).collect()]
+    assert sorted(found, key=key) == sorted([(5, 56, 5), (5, 56, 5), (None, 56, 5), (None, 1, None), (None, 0, None)], key=key)
+    found = [tuple(r)[:3] for r in substring_dedup.documents_without_repeats(spark, str(tmp_path)).collect()]
+    assert sorted(found, key=key) == sorted([(5, 60, 60), (5, 60, 60), (None, 60, 60), (None, 2, 0), (None, 0, 0)], key=key)

@@ -15,17 +15,18 @@ from tierlake.llm.words import WordBlock, word_blocks
 TextFunction = Callable[[pa.Array], dict[str, np.ndarray]]
 
 
-def per_document(documents: DataFrame, function: Callable[[], TextFunction], columns: str) -> DataFrame:
-    """``doc_id`` and the ``columns`` that ``function()`` computes from each ``text``; other columns are left out."""
+def per_document(documents: DataFrame, function: Callable[[], TextFunction], columns: str, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The ``keys`` and the ``columns`` that ``function()`` computes from each ``text``; other columns are left out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = function()
         for batch in batches:
             results = compute(batch.column("text"))
-            yield pa.record_batch([batch.column("doc_id"), *map(pa.array, results.values())], ["doc_id", *results])
+            yield pa.record_batch([*map(batch.column, keys), *map(pa.array, results.values())], [*keys, *results])
 
-    kept = documents.select("doc_id", "text")
-    return kept.mapInArrow(run, f"doc_id {kept.schema['doc_id'].dataType.simpleString()}, {columns}")
+    kept = documents.select(*keys, "text")
+    types = "".join(f"{key} {kept.schema[key].dataType.simpleString()}, " for key in keys)
+    return kept.mapInArrow(run, types + columns)
 
 
 def keep_documents(documents: DataFrame, function: Callable[[], Callable[[pa.Array], np.ndarray]]) -> DataFrame:

@@ -4,7 +4,7 @@ Two documents link when their sets of five-word shingles share three quarters
 of their union.  Their symmetric difference is then at most a third of either
 set, so:
 
-1. Equal sets are one class, represented by its smallest id.
+1. Equal sets are one class, represented by its first row.
 2. A document of which too few shingles occur elsewhere has no partner.
 3. For the others, the shingles are XORed into the lanes of a parity sketch;
    documents of one size band use the same lanes.  A shingle in one set only
@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierlake.llm.arrow_rows import per_document
+from tierlake.llm.row_keys import keyed_rows, read_keyed
 from tierlake.llm.words import WordBlock, mix, word_blocks
 from tierlake.operators.graph import connected_components
 
@@ -63,8 +64,8 @@ def _describe(texts: pa.Array) -> dict[str, np.ndarray]:
 
 
 def shingle_sets(documents: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, set_key``; equal sets have equal keys, and a null text has an empty set."""
-    return per_document(documents, lambda: _describe, "n_shingles long, set_key long")
+    """``row_key, doc_id, n_shingles, set_key``; equal sets have equal keys, and a null text has an empty set."""
+    return per_document(documents, lambda: _describe, "n_shingles long, set_key long", ("row_key", "doc_id"))
 
 
 #: How many shingles, first in hash order, decide whether a set may have a partner, and how many of them must
@@ -81,18 +82,18 @@ def _first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             sizes = np.bincount(documents, minlength=block.documents)
             place = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             chosen = order[place < np.repeat(sizes // 4 + sizes // 12 + 2, sizes)]
-            ids = batch.column("doc_id").take(pa.array(documents[chosen] + block.first))
-            yield pa.record_batch([ids, pa.array(hashes[chosen].view(np.int64))], ["doc_id", "shingle"])
+            ids = batch.column("row_key").take(pa.array(documents[chosen] + block.first))
+            yield pa.record_batch([ids, pa.array(hashes[chosen].view(np.int64))], ["row_key", "shingle"])
 
 
 def _candidates(documents: DataFrame, sets: DataFrame) -> DataFrame:
-    """Ids of one document for each distinct set of which enough shingles occur in other documents."""
-    first = documents.select("doc_id", "text").mapInArrow(_first_shingles, "doc_id long, shingle long")
-    alone = first.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).filter("n = 1")
-    alone = alone.groupBy("doc_id").agg(F.count("*").alias("alone"))
-    classes = sets.filter("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
+    """Keys of one row for each distinct set of which enough shingles occur in other documents."""
+    first = documents.select("row_key", "text").mapInArrow(_first_shingles, "row_key long, shingle long")
+    alone = first.groupBy("shingle").agg(F.count("*").alias("n"), F.min("row_key").alias("row_key")).filter("n = 1")
+    alone = alone.groupBy("row_key").agg(F.count("*").alias("alone"))
+    classes = sets.filter("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("row_key").alias("row_key"))
     enough = F.expr(SAMPLED) - F.coalesce("alone", F.lit(0)) >= F.expr(SHARED)
-    return classes.join(alone, "doc_id", "left").filter(enough).select("doc_id")
+    return classes.join(alone, "row_key", "left").filter(enough).select("row_key")
 
 
 def parity_sketch(documents: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -127,19 +128,19 @@ def _lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # Lanes that linked documents must agree in, beyond those that may differ.
             key = owner * 64 + band
             used = np.bincount(key, minlength=1)[key]
-            ids = batch.column("doc_id").take(pa.array(owner + block.first))
+            ids = batch.column("row_key").take(pa.array(owner + block.first))
             columns = [ids, pa.array(band.astype(np.int32)), pa.array(value.astype(np.uint64).view(np.int64)), pa.array((sizes[owner] // 3 + 1 - used).astype(np.int64))]
-            yield pa.record_batch(columns, ["doc_id", "band", "lane", "spare"])
+            yield pa.record_batch(columns, ["row_key", "band", "lane", "spare"])
 
 
 def _meetings(texts: DataFrame) -> DataFrame:
-    """``lane, doc_id`` for the rarest lanes of each document that others share."""
-    lanes = texts.mapInArrow(_lanes, "doc_id long, band int, lane long, spare long")
+    """``lane, row_key`` for the rarest lanes of each document that others share."""
+    lanes = texts.mapInArrow(_lanes, "row_key long, band int, lane long, spare long")
     shared = lanes.groupBy("lane").agg(F.count("*").alias("n")).filter("n > 1")
-    own = Window.partitionBy("doc_id", "band")
+    own = Window.partitionBy("row_key", "band")
     ranked = lanes.join(shared, "lane").withColumn("place", F.row_number().over(own.orderBy("n", "lane"))).withColumn("shared", F.count("*").over(own))
     # Unshared lanes are the rarest: they use up places before any shared one.
-    return ranked.filter(F.col("place") <= F.col("spare") + F.col("shared")).select("lane", "doc_id").checkpoint()
+    return ranked.filter(F.col("place") <= F.col("spare") + F.col("shared")).select("lane", "row_key").checkpoint()
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +162,7 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``src, dst`` whose texts are similar enough."""
-    src, dst = (texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"{side}_text")) for side in ("src", "dst"))
+    src, dst = (texts.select(F.col("row_key").alias(side), F.col("text").alias(f"{side}_text")) for side in ("src", "dst"))
     return pairs.join(src, "src").join(dst, "dst").select("src", "dst", "src_text", "dst_text").mapInArrow(_similar, "src long, dst long")
 
 
@@ -208,45 +209,58 @@ def _new_links(table: pa.Table) -> pa.Table:
 def _components(texts: DataFrame) -> DataFrame:
     """``id, component`` of the documents by their links."""
     meetings = _meetings(texts)
-    nodes = texts.select(F.col("doc_id").alias("id"))
-    hubs = meetings.groupBy("lane").agg(F.min("doc_id").alias("dst"))
-    stars = meetings.join(hubs, "lane").filter("doc_id != dst").select(F.col("doc_id").alias("src"), "dst").distinct().checkpoint()
+    nodes = texts.select(F.col("row_key").alias("id"))
+    hubs = meetings.groupBy("lane").agg(F.min("row_key").alias("dst"))
+    stars = meetings.join(hubs, "lane").filter("row_key != dst").select(F.col("row_key").alias("src"), "dst").distinct().checkpoint()
     links = _links(stars, texts).checkpoint()
     labels = connected_components(nodes, links).checkpoint()
 
     # Lanes where several components meet may still hide links between them.
-    members = meetings.join(labels.withColumnRenamed("id", "doc_id"), "doc_id")
-    open_lanes = members.groupBy("lane").agg(F.min("doc_id").alias("dst"), F.min("component").alias("a"), F.max("component").alias("b")).filter("a != b")
-    near = members.join(open_lanes.select("lane", "dst"), "lane").select(F.col("doc_id").alias("src"), "dst").distinct().checkpoint()
+    members = meetings.join(labels.withColumnRenamed("id", "row_key"), "row_key")
+    open_lanes = members.groupBy("lane").agg(F.min("row_key").alias("dst"), F.min("component").alias("a"), F.max("component").alias("b")).filter("a != b")
+    near = members.join(open_lanes.select("lane", "dst"), "lane").select(F.col("row_key").alias("src"), "dst").distinct().checkpoint()
     clusters = connected_components(near.select(F.col("src").alias("id")), near).withColumnRenamed("component", "cluster")
     blocks = F.ceil(F.col("n") / BLOCK_DOCUMENTS)
     dealt = clusters.join(clusters.groupBy("cluster").agg(F.count("*").alias("n")), "cluster").join(labels, "id")
     dealt = dealt.withColumn("own", F.pmod(F.xxhash64("id"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     dealt = dealt.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
-    compared = dealt.select("cluster", "low", "high", F.col("id").alias("doc_id"), "component").join(texts, "doc_id")
+    compared = dealt.select("cluster", "low", "high", F.col("id").alias("row_key"), "component").join(texts, "row_key")
     rest = compared.groupBy("cluster", "low", "high").applyInArrow(_new_links, "src long, dst long")
     merged = connected_components(labels.select(F.col("component").alias("id")), rest.checkpoint())
     merged = merged.select(F.col("id").alias("part"), F.col("component").alias("whole"))
     return labels.join(merged, labels["component"] == merged["part"]).select("id", F.col("whole").alias("component"))
 
 
+def near_duplicate_rows(documents: DataFrame) -> DataFrame:
+    """``row_key, doc_id, n_shingles`` of each row, and of its component's ``first`` row the ``doc_id`` and ``row_key``.
+
+    The first row has the smallest id, null ids last, and among those the
+    smallest key.  Keys are those of ``documents`` if they have a ``row_key``.
+    """
+    rows = keyed_rows(documents).select("row_key", F.col("doc_id").cast("long"), "text")
+    sets = shingle_sets(rows).checkpoint()
+    texts = rows.select("row_key", "text").join(_candidates(rows, sets), "row_key").checkpoint()
+    labels = _components(texts).withColumnRenamed("id", "class_row")
+    own = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")
+    classes = sets.filter("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("row_key").alias("class_row"), F.min(own).alias("first"))
+    classes = classes.join(labels, "class_row", "left").withColumn("component", F.coalesce("component", "class_row")).checkpoint()
+    firsts = classes.groupBy("component").agg(F.min("first").alias("first"))
+    classes = classes.drop("first").join(firsts, "component").select("set_key", "n_shingles", "first")
+    class_key = [F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key"), "n_shingles"]
+    joined = sets.select("row_key", "doc_id", *class_key).join(classes, ["set_key", "n_shingles"], "left")
+    return joined.select("row_key", "doc_id", "n_shingles", F.coalesce("first", own).alias("first"))
+
+
 def near_duplicate_components(documents: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id``: the smallest id that a document reaches by links, itself included.
 
     Words are lower-cased for A-Z only.  Null texts and texts without words
-    have an empty set and no link.  Ids are taken as unique and not null.
+    have an empty set and no link.  Each row gives one row, also where ids are
+    null or repeated; ``component_id`` is null if all ids of a component are.
     """
-    documents = documents.select(F.col("doc_id").cast("long"), "text")
-    sets = shingle_sets(documents).checkpoint()
-    texts = documents.join(_candidates(documents, sets), "doc_id").checkpoint()
-    labels = _components(texts).withColumnRenamed("id", "class_id")
-    classes = sets.filter("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("class_id"))
-    classes = classes.join(labels, "class_id", "left")
-    class_key = [F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key"), "n_shingles"]
-    joined = sets.select("doc_id", *class_key).join(classes, ["set_key", "n_shingles"], "left")
-    return joined.select("doc_id", "n_shingles", F.coalesce("component", "class_id", "doc_id").alias("component_id"))
+    return near_duplicate_rows(documents).select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate component of every document."""
-    return near_duplicate_components(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return near_duplicate_components(read_keyed(spark, f"{data_dir}/documents.parquet"))

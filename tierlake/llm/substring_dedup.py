@@ -8,7 +8,7 @@ copies on the cover, so they share an anchor; only windows around anchors that
 occur elsewhere are then compared whole.
 
 Both comparisons ask which hashes occur once: a count with the smallest
-document and place names the lone occurrence itself, so no group of copies is
+row and place names the lone occurrence itself, so no group of copies is
 ever gathered or joined.
 """
 
@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierlake.llm.row_keys import keyed_rows, read_keyed
 from tierlake.llm.words import WordBlock, word_blocks
 from tierlake.plans.lake import shared_dir
 
@@ -32,7 +33,9 @@ PERIOD = 21
 #: Every difference modulo 21 is one of two of these places.
 COVER = (0, 1, 4, 14, 16)
 ANCHOR = WINDOW - PERIOD + 1
-_ROWS = "hash long, doc_id long, place int"
+_ROWS = "hash long, row_key long, place int"
+_KEPT = ("row_key", "doc_id", "text")
+_MARKED = "row_key long, doc_id long, text string, lone_anchors array<int>, open boolean"
 _COVERED = np.isin(np.arange(PERIOD), COVER)
 #: Makes the texts that stay of a block, the mask of its removed words and its texts.
 TextWriter = Callable[[WordBlock, np.ndarray, pa.Array], pa.Array]
@@ -69,9 +72,9 @@ def _suspects(block: WordBlock, lone_anchors: pa.Array) -> np.ndarray:
 
 
 def _rows(batch: pa.RecordBatch, block: WordBlock, starts: np.ndarray, length: int) -> pa.RecordBatch:
-    ids = batch.column("doc_id").take(pa.array(block.document_of_word[starts] + block.first))
+    ids = batch.column("row_key").take(pa.array(block.document_of_word[starts] + block.first))
     hashes = block.window_hashes(starts, length).view(np.int64)
-    return pa.record_batch([pa.array(hashes), ids, pa.array(block.position[starts].astype(np.int32))], ["hash", "doc_id", "place"])
+    return pa.record_batch([pa.array(hashes), ids, pa.array(block.position[starts].astype(np.int32))], ["hash", "row_key", "place"])
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,7 +96,7 @@ def _mark_open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_ = np.concatenate([np.zeros(0, dtype=bool), *(
             np.bincount(b.document_of_word[_suspects(b, lists)], minlength=b.documents) > 0 for b in word_blocks(batch.column("text")))])
         kept = pc.if_else(pa.array(open_), lists, pa.scalar(None, lists.type))
-        yield pa.record_batch([batch.column("doc_id"), batch.column("text"), kept, pa.array(open_)], ["doc_id", "text", "lone_anchors", "open"])
+        yield pa.record_batch([*map(batch.column, _KEPT), kept, pa.array(open_)], [*_KEPT, "lone_anchors", "open"])
 
 
 def _joined(block: WordBlock, removed: np.ndarray, texts: pa.Array) -> pa.Array:
@@ -132,13 +135,13 @@ def _kept_text(batches: Iterator[pa.RecordBatch], write: TextWriter) -> Iterator
                 removed = _spread(starts, 0, WINDOW, len(block.starts))
             gone = np.bincount(block.document_of_word[removed], minlength=block.documents)
             texts = write(block, removed, own.column("text"))
-            yield pa.record_batch([own.column("doc_id"), pa.array(block.counts.astype(np.int64)), pa.array(gone.astype(np.int64)), texts], ["doc_id", "n_words", "n_removed", "text"])
+            yield pa.record_batch([own.column("row_key"), own.column("doc_id"), pa.array(block.counts.astype(np.int64)), pa.array(gone.astype(np.int64)), texts], ["row_key", "doc_id", "n_words", "n_removed", "text"])
 
 
 def _lone_places(rows: DataFrame, name: str) -> DataFrame:
-    """``doc_id`` and the list ``name`` of places whose hash occurs nowhere else."""
-    found = rows.groupBy("hash").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min("place").alias("place"))
-    return found.filter("n = 1").groupBy("doc_id").agg(F.collect_list("place").alias(name))
+    """``row_key`` and the list ``name`` of places whose hash occurs nowhere else."""
+    found = rows.groupBy("hash").agg(F.count("*").alias("n"), F.min("row_key").alias("row_key"), F.min("place").alias("place"))
+    return found.filter("n = 1").groupBy("row_key").agg(F.collect_list("place").alias(name))
 
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
@@ -146,34 +149,37 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
 
     Windows are judged on the texts as given, within a document too, so every
     copy of a passage goes.  Kept words are joined by one space.  A null text
-    has no words; ids are taken as unique and not null.
+    has no words.  Each row gives one row, also where ids are null or repeated.
     """
-    return _without_repeats(documents, _joined)
+    return _without_repeats(documents, _joined).drop("row_key")
 
 
 def cut_repeated_passages(documents: DataFrame) -> DataFrame:
-    """As ``remove_repeated_passages``, but all that stands outside the removed passages stays as it is, white space too."""
+    """As ``remove_repeated_passages``, but all that stands outside the removed passages stays as it is, white space too.
+
+    Rows also have their ``row_key``, which is that of ``documents`` if they have one.
+    """
     return _without_repeats(documents, _cut)
 
 
 def _without_repeats(documents: DataFrame, write: TextWriter) -> DataFrame:
     spark = documents.sparkSession
-    documents = documents.select(F.col("doc_id").cast("long"), "text")
+    documents = keyed_rows(documents).select("row_key", F.col("doc_id").cast("long"), "text")
     anchors = _lone_places(documents.mapInArrow(_anchor_rows, _ROWS), "lone_anchors")
     path = f"{shared_dir(spark)}/passages-{uuid.uuid4().hex}"
-    marked = documents.join(anchors, "doc_id", "left").select("doc_id", "text", "lone_anchors")
-    marked.mapInArrow(_mark_open, "doc_id long, text string, lone_anchors array<int>, open boolean").write.partitionBy("open").parquet(path)
-    saved = spark.read.schema("doc_id long, text string, lone_anchors array<int>, open boolean").parquet(path)
+    marked = documents.join(anchors, "row_key", "left").select(*_KEPT, "lone_anchors")
+    marked.mapInArrow(_mark_open, _MARKED).write.partitionBy("open").parquet(path)
+    saved = spark.read.schema(_MARKED).parquet(path)
 
     suspects = saved.filter("open")
-    windows = _lone_places(suspects.select("doc_id", "text", "lone_anchors").mapInArrow(_suspect_rows, _ROWS), "lone_windows")
-    opened = suspects.join(windows, "doc_id", "left")
+    windows = _lone_places(suspects.select("row_key", "text", "lone_anchors").mapInArrow(_suspect_rows, _ROWS), "lone_windows")
+    opened = suspects.join(windows, "row_key", "left")
     closed = saved.filter("not open").withColumn("lone_windows", F.lit(None).cast("array<int>"))
-    columns = ["doc_id", "text", "lone_anchors", "open", "lone_windows"]
-    return opened.select(columns).unionByName(closed.select(columns)).mapInArrow(partial(_kept_text, write=write), "doc_id long, n_words long, n_removed long, text string")
+    columns = [*_KEPT, "lone_anchors", "open", "lone_windows"]
+    return opened.select(columns).unionByName(closed.select(columns)).mapInArrow(partial(_kept_text, write=write), "row_key long, doc_id long, n_words long, n_removed long, text string")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts of every document before and after removal, with a digest of the words kept."""
-    kept = remove_repeated_passages(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    kept = remove_repeated_passages(read_keyed(spark, f"{data_dir}/documents.parquet"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
