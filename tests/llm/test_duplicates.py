@@ -90,6 +90,15 @@ def test_benchmark_leaks(spark, documents):
     assert kept.columns == leaky.columns and kept.count() == leaky.count() - 2
 
 
+def test_benchmark_items_with_repeated_or_no_id(spark):
+    items = [" ".join(f"{letter}{k}" for k in range(20)) for letter in "abcd"]
+    documents = spark.createDataFrame([(k, f"before {text} after", "x", 1) for k, text in enumerate([*items, "clean text only"])], SCHEMA)
+    benchmark = spark.createDataFrame(list(zip([1, 1, None, None], items)), "item_id long, text string")
+    rows = decontamination.find_leaks(documents, benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["share"]) for r in rows) == [(0, 1, 1.0), (1, 1, 1.0), (2, None, 1.0), (3, None, 1.0)]
+    assert [r["doc_id"] for r in decontamination.drop_leaks(documents, benchmark).collect()] == [4]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     benchmark = spark.createDataFrame([], "item_id long, text string")

@@ -58,13 +58,15 @@ def best_alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
 
 @dataclass
 class LeakFinder:
-    """The items' words, and the items and places of each seed."""
+    """The items' words by their row, and the items and places of each seed."""
 
+    ids: list[int | None]
+    """The ``item_id`` of each row; several items may have the same or none."""
     items: dict[int, np.ndarray]
     seeds: HashTable
     """Ranges of ``uses`` by seed hash."""
     uses: np.ndarray
-    """Item and place of each seed use."""
+    """Row of the item and place of each seed use."""
 
     def _hits(self, block: WordBlock) -> Iterator[tuple[int, int, np.ndarray]]:
         """Document, item and the word places where the item would start, for each pair that shares a seed."""
@@ -83,8 +85,8 @@ class LeakFinder:
         for a, b in zip([0, *cuts], [*cuts, len(order)]):
             yield int(documents[a]), int(uses[a, 0]), starts[a:b] - uses[a:b, 1]
 
-    def leaks(self, texts: pa.Array) -> Iterator[tuple[int, int, float, int, int]]:
-        """Row, item, share of the item found, and first and last word of the passage."""
+    def leaks(self, texts: pa.Array) -> Iterator[tuple[int, int | None, float, int, int]]:
+        """Row, item id, share of the item found, and first and last word of the passage."""
         for block in plain_words(texts, WORDS):
             for document, item, places in self._hits(block):
                 words = self.items[item]
@@ -99,7 +101,7 @@ class LeakFinder:
                     best = max(best, (score / (MATCH * len(words)), -int(start + a - first), int(start + b - first)))
                     done = end
                 if best[0] >= LEAST_SHARE:
-                    yield block.first + document, item, best[0], -best[1], best[2]
+                    yield block.first + document, self.ids[item], best[0], -best[1], best[2]
 
 
 def _word_shares(documents: DataFrame, words: np.ndarray) -> np.ndarray:
@@ -127,9 +129,9 @@ def leak_finders(documents: DataFrame, benchmark: DataFrame) -> Iterator[LeakFin
 
     Items without words are left out; an item shorter than a seed cannot be found.
     """
-    group: list[tuple[int, str]] = []
+    group: list[tuple[int | None, str]] = []
     size = 0
-    for row in benchmark.filter("item_id is not null and text is not null").select("item_id", "text").toLocalIterator():
+    for row in benchmark.filter("text is not null").select("item_id", "text").toLocalIterator():
         group.append((row["item_id"], row["text"]))
         size += len(row["text"].split())
         if size >= GROUP_WORDS:
@@ -139,7 +141,7 @@ def leak_finders(documents: DataFrame, benchmark: DataFrame) -> Iterator[LeakFin
         yield _finder(documents, group)
 
 
-def _finder(documents: DataFrame, group: list[tuple[int, str]]) -> LeakFinder:
+def _finder(documents: DataFrame, group: list[tuple[int | None, str]]) -> LeakFinder:
     items: dict[int, np.ndarray] = {}
     hashes, rarity, uses = [np.zeros(0, dtype=np.uint64)], [np.zeros(0)], [np.zeros((0, 2), dtype=np.int64)]
     blocks = list(plain_words(pa.array([t for _, t in group], pa.large_string()), WORDS))
@@ -150,7 +152,7 @@ def _finder(documents: DataFrame, group: list[tuple[int, str]]) -> LeakFinder:
         starts = block.window_starts(SEED_WORDS)
         hashes.append(block.window_hashes(starts, SEED_WORDS))
         rarity.append(logs[starts + SEED_WORDS] - logs[starts])
-        own = np.array([group[block.first + d][0] for d in range(block.documents)], dtype=np.int64)
+        own = np.arange(block.first, block.first + block.documents)
         uses.append(np.stack([own[block.document_of_word[starts]], block.position[starts]], axis=1))
         items |= {int(i): block.hashes[a:b].copy() for i, a, b in zip(own, block.offsets[:-1], block.offsets[1:]) if b > a}
     seeds, chance, use = np.concatenate(hashes), np.concatenate(rarity), np.concatenate(uses)
@@ -163,7 +165,7 @@ def _finder(documents: DataFrame, group: list[tuple[int, str]]) -> LeakFinder:
     order = np.flatnonzero(kept)[np.argsort(seeds[kept], kind="stable")]
     distinct, first = np.unique(seeds[order], return_index=True)
     ranges = np.stack([first, np.append(first[1:], len(order))], axis=1) if len(first) else np.zeros((0, 2), dtype=np.int64)
-    return LeakFinder(items, HashTable(distinct, ranges), use[order])
+    return LeakFinder([i for i, _ in group], items, HashTable(distinct, ranges), use[order])
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -182,8 +184,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
             for batch in batches:
                 rows = list(sent.value.leaks(batch.column("text")))
                 if rows:
-                    row, *values = map(pa.array, zip(*rows))
-                    yield pa.record_batch([batch.column("doc_id").take(row), *values], ["doc_id", "item_id", "share", "first_word", "last_word"])
+                    row, items, *values = zip(*rows)
+                    columns = [batch.column("doc_id").take(pa.array(row)), pa.array(items, pa.int64()), *map(pa.array, values)]
+                    yield pa.record_batch(columns, ["doc_id", "item_id", "share", "first_word", "last_word"])
 
         found = found.unionAll(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(find, LEAKS))
     return found
