@@ -1,5 +1,7 @@
 """Stages of the corpus pipeline on small made-up documents."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tierlake.llm import shingle_join, substring_dedup
 
@@ -48,3 +50,8 @@ def test_operators_give_a_row_for_each_row(spark, tmp_path):
     assert sorted(found, key=key) == sorted([(5, 56, 5), (5, 56, 5), (None, 56, 5), (None, 1, None), (None, 0, None)], key=key)
     found = [tuple(r)[:3] for r in substring_dedup.documents_without_repeats(spark, str(tmp_path)).collect()]
     assert sorted(found, key=key) == sorted([(5, 60, 60), (5, 60, 60), (None, 60, 60), (None, 2, 0), (None, 0, 0)], key=key)
+
+
+def test_documents_without_language_labels_stay(spark):
+    docs = documents(spark, [(1, "some words"), (2, "12 !?"), (3, None), (4, "été")]).withColumn("lang", F.lit(None).cast("string"))
+    assert sorted(r["doc_id"] for r in corpus_pipeline.known_languages(spark, docs, "").collect()) == [1, 4]

@@ -151,8 +151,14 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return per_document(documents, _shared(documents.sparkSession, model), "lang_pred string, score double")
 
 
+def _has_letters(texts: pa.Array) -> np.ndarray:
+    return np.concatenate([np.zeros(0, dtype=bool), *(block.counts > 0 for block in plain_words(texts))])
+
+
 def keep_known_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents whose text has letters, so that a language can be told."""
+    """The documents whose text has letters, so that a language can be told; also where the model has learned none."""
+    if not model.languages:
+        return keep_documents(documents, lambda: _has_letters)
     identifier = _shared(documents.sparkSession, model)
     return keep_documents(documents, lambda: lambda texts: identifier()(texts)["lang_pred"] != UNDETERMINED)
 
