@@ -31,6 +31,32 @@ def test_language_of_odd_texts(spark):
     assert language_id.keep_known_languages(odd, language_id.train_language_model(labelled)).count() == 2
 
 
+@pytest.fixture(scope="module")
+def insult_model(spark):
+    # The insults and the texts around them are made up for this test.
+    rng = random.Random(1)
+    plain = ["".join(rng.choices("aeioulnrst", k=5)) for _ in range(300)] + ["a", "man", "you", "are", "an", "class"]
+    text = lambda extra: " ".join([*rng.choices(plain, k=30), extra])
+    rows = [(k, text(rng.choice(["idiot", "moron", "stupid", "ass"]) if k % 2 else "friend")) for k in range(400)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    return toxicity.train_toxicity_model(documents, spark.createDataFrame([(k, k % 2) for k in range(400)], "doc_id long, toxic int"))
+
+
+def predicted(spark, model, texts):
+    scored = toxicity.score_toxicity(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model)
+    return {texts[r["doc_id"]]: r["predicted"] for r in scored.collect()}
+
+
+def test_toxicity_of_insults_within_sentences(spark, insult_model):
+    # Made-up sentences with disguised insults.
+    bad = [
+        "you i d i o t, go", "what an i d i o t.", "he is a s t u p i d man", "(i d i o t)", "an a s s there", "i-d-i-o-t!",
+        "you idio+", "you idio+, go", "you !diot", "you (!diot!)", "you m0r0n!", "a$$", "i d i 0 0 0 o t",
+    ]
+    clean = ["a c l a s s here", "1 2 3 4", "see u.s.a. now", "hello! (friend)", "a b c d", "+ + +", "!!! ((("]
+    assert predicted(spark, insult_model, bad + clean) == dict.fromkeys(bad, 1) | dict.fromkeys(clean, 0)
+
+
 def test_toxicity_of_disguised_words(spark):
     # The insults and the texts around them are made up for this test.
     rng = random.Random(1)
