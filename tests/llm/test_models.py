@@ -57,6 +57,13 @@ def test_toxicity_of_insults_within_sentences(spark, insult_model):
     assert predicted(spark, insult_model, bad + clean) == dict.fromkeys(bad, 1) | dict.fromkeys(clean, 0)
 
 
+def test_toxicity_of_long_tokens(spark, insult_model):
+    # Made-up tokens without white space.
+    bad = ["idio" + "o" * 80 + "t", "friend/" * 30 + "1d1ot", "friend," * 2000 + "m0r0n,friend"]
+    clean = ["friend/" * 30 + "fr1end"]
+    assert predicted(spark, insult_model, bad + clean) == dict.fromkeys(bad, 1) | dict.fromkeys(clean, 0)
+
+
 def test_toxicity_of_disguised_words(spark):
     # The insults and the texts around them are made up for this test.
     rng = random.Random(1)
