@@ -28,6 +28,9 @@ from tierlake.llm.words import WordBlock, mix, word_blocks
 LONGEST_PHRASE = 5
 #: Bits of the bitmap that tells frequent phrases; fuller bitmaps let more rare phrases be counted.
 BITMAP_BITS = 26
+#: Texts are taken in slices of so many rows and blocks of about so many bytes.
+SLICE_ROWS = 1024
+BLOCK_BYTES = 4 << 20
 #: Word windows counted together before their stripes leave the task.
 WINDOWS = 1 << 21
 #: Prefixes this frequent have their stripes split by the next word, so that many tasks merge them.
@@ -37,45 +40,48 @@ PIECE_ENDS = r"[.,;:!?\n\x0B\f\r]+"
 UNKNOWN_LANGUAGE = "und"
 
 
-def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[WordBlock, np.ndarray, np.ndarray, list[str], np.ndarray]]:
-    """Word blocks with each word's key, the words left in its piece from it on, and the documents' languages.
+def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[WordBlock, np.ndarray, np.ndarray, pa.Array, np.ndarray]]:
+    """Word blocks with each word's key, the words left in its piece from it on, and its language's place among ``names``.
 
     A piece end becomes the word ``.``, which no other word can be.
     """
-    texts = pc.replace_substring_regex(pc.ascii_lower(batch.column("text").cast(pa.large_string()).fill_null("")), PIECE_ENDS, " . ")
-    languages = batch.column("lang").dictionary_encode()
-    names = [str(x) for x in languages.dictionary.to_pylist()]
-    seeds = np.array([int.from_bytes(hashlib.blake2b(x.encode(), digest_size=8).digest(), "little") for x in names], dtype=np.uint64)
-    codes = languages.indices.to_numpy()
-    for block in word_blocks(texts):
-        count = len(block.starts)
-        language = codes[block.first : block.first + block.documents][block.document_of_word]
-        ends = np.append(block.data, np.uint8(0))[block.starts] == ord(".")
-        stops = np.where(ends, np.arange(count), block.offsets[1:][block.document_of_word])
-        left = np.minimum.accumulate(stops[::-1])[::-1] - np.arange(count)
-        yield block, mix(block.hashes ^ seeds[language]), left, names, language
+    for start in range(0, len(batch), SLICE_ROWS):
+        some = batch.slice(start, SLICE_ROWS)
+        texts = pc.replace_substring_regex(pc.ascii_lower(some.column("text").cast(pa.large_string()).fill_null("")), PIECE_ENDS, " . ")
+        languages = some.column("lang").dictionary_encode()
+        seeds = np.array([int.from_bytes(hashlib.blake2b(x.encode(), digest_size=8).digest(), "little") for x in languages.dictionary.to_pylist()], dtype=np.uint64)
+        codes = languages.indices.to_numpy()
+        for block in word_blocks(texts, block_bytes=BLOCK_BYTES):
+            count = len(block.starts)
+            language = codes[block.first : block.first + block.documents][block.document_of_word]
+            ends = np.append(block.data, np.uint8(0))[block.starts] == ord(".")
+            stops = np.where(ends, np.arange(count), block.offsets[1:][block.document_of_word])
+            left = np.minimum.accumulate(stops[::-1])[::-1] - np.arange(count)
+            yield block, mix(block.hashes ^ seeds[language]), left, languages.dictionary, language
+
+
+def _strings(block: WordBlock, words: np.ndarray) -> pa.Array:
+    starts, lengths = block.starts[words], block.ends[words] - block.starts[words]
+    offsets = np.r_[0, np.cumsum(lengths)]
+    data = block.data[np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])]
+    return pa.StringArray.from_buffers(len(words), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``lang, word, key, n`` of the words of each batch, and the number of all its words where ``word`` is null."""
+    """``lang, word, key, n`` of the words of each block, and the number of all its words where ``word`` is null."""
     for batch in batches:
-        found: dict[int, list] = {}
-        totals: dict[str, int] = {}
         for block, keys, left, names, language in _blocks(batch):
             inside = np.flatnonzero(left)
             distinct, first, counts = np.unique(keys[inside], return_index=True, return_counts=True)
             first = inside[first]
-            for key, n, start, end, name in zip(distinct.tolist(), counts.tolist(), block.starts[first].tolist(), block.ends[first].tolist(), language[first].tolist()):
-                if key in found:
-                    found[key][2] += n
-                else:
-                    found[key] = [names[name], block.data[start:end].tobytes().decode(), n]
-            for name, n in enumerate(np.bincount(language[inside], minlength=len(names)).tolist()):
-                totals[names[name]] = totals.get(names[name], 0) + n
-        rows = [(lang, word, key, n) for key, (lang, word, n) in found.items()] + [(lang, None, 0, n) for lang, n in totals.items()]
-        lang, word, key, n = zip(*rows) if rows else ((),) * 4
-        keys = pa.array(np.array(key, dtype=np.uint64).view(np.int64))
-        yield pa.record_batch([pa.array(lang, pa.string()), pa.array(word, pa.string()), keys, pa.array(n, pa.int64())], ["lang", "word", "key", "n"])
+            spoken, totals = np.unique(language[inside], return_counts=True)
+            columns = [
+                names.take(pa.array(np.r_[language[first], spoken])),
+                pa.concat_arrays([_strings(block, first), pa.nulls(len(spoken), pa.string())]),
+                pa.array(np.r_[distinct.view(np.int64), np.zeros(len(spoken), dtype=np.int64)]),
+                pa.array(np.r_[counts, totals]),
+            ]
+            yield pa.record_batch(columns, ["lang", "word", "key", "n"])
 
 
 def _rotated(keys: np.ndarray, place: int) -> np.ndarray:
