@@ -23,11 +23,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tierlake.llm.key_bitmap import BITMAP_BITS, key_bitmap, marked
 from tierlake.llm.words import WordBlock, mix, word_blocks
 
 LONGEST_PHRASE = 5
-#: Bits of the bitmap that tells frequent phrases; fuller bitmaps let more rare phrases be counted.
-BITMAP_BITS = 26
 #: Texts are taken in slices of so many rows and blocks of about so many bytes.
 SLICE_ROWS = 1024
 BLOCK_BYTES = 4 << 20
@@ -94,21 +93,6 @@ def _extended(prefix: Column, word: Column, place: int) -> Column:
     return prefix.bitwiseXOR(F.shiftleft(word, 11 * place).bitwiseOR(F.shiftrightunsigned(word, 64 - 11 * place)))
 
 
-def _bitmap(phrases: DataFrame, bits: int) -> np.ndarray:
-    """A bitmap of ``2 ** bits`` places, set where a phrase's key leads; Spark sends at most one number for 64 places."""
-    place = F.shiftrightunsigned("key", 64 - bits)
-    cells = phrases.groupBy(F.shiftright(place, 6).alias("cell")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - bits}) & 63 as int))")).alias("ones"))
-    table = cells.toArrow()
-    cells = np.zeros(1 << (bits - 6), dtype=np.int64)
-    cells[table.column("cell").to_numpy()] = table.column("ones").to_numpy()
-    return cells.view(np.uint64)
-
-
-def _marked(bitmap: np.ndarray, bits: int, keys: np.ndarray) -> np.ndarray:
-    place = keys >> np.uint64(64 - bits)
-    return (bitmap[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
-
-
 def _stripes(prefixes: np.ndarray, words: np.ndarray, parts: np.ndarray) -> pa.RecordBatch:
     """One row for each prefix and part: the words that follow, and how often."""
     order = np.lexsort((words, parts, prefixes))
@@ -128,7 +112,7 @@ def _stripes(prefixes: np.ndarray, words: np.ndarray, parts: np.ndarray) -> pa.R
     return pa.record_batch(columns, ["prefix", "part", "words", "counts"])
 
 
-def _count_stripes(size: int, frequent: np.ndarray, split: np.ndarray, bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _count_stripes(size: int, frequent: np.ndarray, split: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Stripes of the phrases of ``size`` words whose first and last ``size - 1`` words are marked frequent."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,10 +126,10 @@ def _count_stripes(size: int, frequent: np.ndarray, split: np.ndarray, bits: int
                 shorter = _rotated(keys[:room], 0).copy()
                 for place in range(1, size - 1):
                     shorter ^= _rotated(keys[place : place + room], place)
-                likely = _marked(frequent, bits, shorter)
+                likely = marked(frequent, shorter)
                 starts = np.flatnonzero((left[: room - 1] >= size) & likely[:-1] & likely[1:])
                 prefixes, words = shorter[starts], keys[starts + size - 1]
-                parts = np.where(_marked(split, bits, prefixes), words % np.uint64(SPLIT_PARTS), np.uint64(0)).astype(np.int8)
+                parts = np.where(marked(split, prefixes), words % np.uint64(SPLIT_PARTS), np.uint64(0)).astype(np.int8)
                 held.append((prefixes, words, parts))
                 windows += len(starts)
                 if windows >= WINDOWS:
@@ -170,10 +154,10 @@ def frequent_phrases(documents: DataFrame, least: int, longest: int = LONGEST_PH
     level = single.select("lang", F.lit(1).alias("size"), F.array("word").alias("words"), "key", "n")
     levels = level
     for size in range(2, longest + 1):
-        frequent, split = _bitmap(level, bits), _bitmap(level.filter(F.col("n") >= SPLIT_FROM), bits)
+        frequent, split = key_bitmap(level, bits), key_bitmap(level.filter(F.col("n") >= SPLIT_FROM), bits)
         if not frequent.any():
             break
-        stripes = texts.mapInArrow(_count_stripes(size, frequent, split, bits), "prefix long, part int, words array<long>, counts array<int>")
+        stripes = texts.mapInArrow(_count_stripes(size, frequent, split), "prefix long, part int, words array<long>, counts array<int>")
         entries = stripes.repartition("prefix", "part").select("prefix", "part", "counts", F.posexplode("words").alias("place", "next"))
         entries = entries.select("prefix", "part", "next", F.col("counts")[F.col("place")].alias("n")).groupBy("prefix", "part", "next").agg(F.sum("n").alias("n"))
         entries = entries.filter(F.col("n") >= least).select("prefix", "next", "n")
