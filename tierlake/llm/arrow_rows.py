@@ -11,16 +11,25 @@ from pyspark.sql import DataFrame
 
 from tierlake.llm.words import WordBlock, word_blocks
 
+#: Rows are taken so many at a time, so that copies of their texts stay small.
+SLICE_ROWS = 1024
 #: What a function makes of a column of texts: one array per result column.
 TextFunction = Callable[[pa.Array], dict[str, np.ndarray]]
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``SLICE_ROWS``."""
+    for batch in batches:
+        for first in range(0, len(batch), SLICE_ROWS):
+            yield batch.slice(first, SLICE_ROWS)
+
+
 def per_document(documents: DataFrame, function: Callable[[], TextFunction], columns: str, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The ``keys`` and the ``columns`` that ``function()`` computes from each ``text``; other columns are left out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = function()
-        for batch in batches:
+        for batch in slices(batches):
             results = compute(batch.column("text"))
             yield pa.record_batch([*map(batch.column, keys), *map(pa.array, results.values())], [*keys, *results])
 
@@ -34,7 +43,7 @@ def keep_documents(documents: DataFrame, function: Callable[[], Callable[[pa.Arr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keeps = function()
-        for batch in batches:
+        for batch in slices(batches):
             yield batch.filter(pa.array(keeps(batch.column("text")), pa.bool_()))
 
     return documents.mapInArrow(run, documents.schema)

@@ -198,7 +198,7 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, n
     window = "array(named_struct('window_id', 0L, 'low', -{0}L, 'high', {0}L))".format(_HIGHEST)
     matches = best_in_windows(vectors, anchors.withColumn("windows", F.expr(window)), positives, same_label=True)
     matches = matches.select("anchor_id", F.col("vec_id").alias("positive_id"), F.col("score").alias("positive_score")).checkpoint()
-    bounds = F.expr(f"named_struct('window_id', positive_id, 'low', cast(ceil({low} * positive_score / 100bd) as long), 'high', cast(floor({high} * positive_score / 100bd) as long))")
+    bounds = F.expr(f"named_struct('window_id', positive_id, 'low', cast(ceil({low}bd * positive_score / 100bd) as long), 'high', cast(floor({high}bd * positive_score / 100bd) as long))")
     windows = matches.filter("positive_score >= 0").groupBy("anchor_id").agg(F.collect_list(bounds).alias("windows"))
     found = best_in_windows(vectors, anchors.join(windows, "anchor_id"), negatives, same_label=False)
     found = found.select("anchor_id", F.col("window_id").alias("positive_id"), "rank", F.col("vec_id").alias("negative_id"), F.col("score").alias("negative_score"))

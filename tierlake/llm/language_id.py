@@ -6,26 +6,28 @@ scored character by character with the longest known n-gram that ends there.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierlake.llm.arrow_rows import HashTable, hashes_of, keep_documents, per_document, plain_words
+from tierlake.llm.arrow_rows import HashTable, hashes_of, per_document, plain_words, slices
+from tierlake.llm.samples import first_by_hash
 from tierlake.llm.words import WordBlock, mix
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 5
 #: Training reads at most so many labelled documents of each language, chosen by a hash of their text.
 DOCUMENTS_PER_LANGUAGE = 1000
-#: The model keeps the most frequent words and n-grams.
-KNOWN_WORDS = 30_000
-KNOWN_GRAMS = 120_000
+#: The model keeps the most frequent words and n-grams of each language.
+KNOWN_WORDS = 10_000
+KNOWN_GRAMS = 40_000
 LEAST_COUNT = 3
 _GRAM_BASE = np.uint64(0x9FB21C651E98DF25)
 
@@ -56,12 +58,11 @@ def _gram_hashes(points: np.ndarray, n: int) -> np.ndarray:
 def train_language_model(labelled: DataFrame) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of documents; rows without either are left out.
 
-    At most ``DOCUMENTS_PER_LANGUAGE`` documents a language are read, and
-    the collected tables are bounded by ``KNOWN_WORDS`` and ``KNOWN_GRAMS``.
+    At most ``DOCUMENTS_PER_LANGUAGE`` different texts a language are read,
+    and for each the collected tables hold at most ``KNOWN_WORDS`` and ``KNOWN_GRAMS``.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
     rows = labelled.filter("text is not null and lang is not null").select("lang", "text")
-    sample = rows.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= DOCUMENTS_PER_LANGUAGE)
+    sample = first_by_hash(rows, "lang", "text", DOCUMENTS_PER_LANGUAGE)
     words = sample.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).filter("word != ''")
     counts = words.groupBy("lang", "word").count().checkpoint()
     padded = F.concat(F.lit(" "), "word", F.lit(" "))
@@ -70,8 +71,9 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
     gram_counts = counts.select("lang", "count", F.explode(grams).alias("word")).groupBy("lang", "word").agg(F.sum("count").alias("count"))
 
     def table(frame: DataFrame, most: int) -> pd.DataFrame:
-        by_word = frame.groupBy("word").agg(F.sum("count").alias("all"), F.map_from_entries(F.collect_list(F.struct("lang", "count"))).alias("by"))
-        best = by_word.filter(F.col("all") >= LEAST_COUNT).orderBy(F.desc("all"), "word").limit(most).collect()
+        placed = frame.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word")))
+        by_word = placed.groupBy("word").agg(F.sum("count").alias("all"), F.min("place").alias("place"), F.map_from_entries(F.collect_list(F.struct("lang", "count"))).alias("by"))
+        best = by_word.filter((F.col("all") >= LEAST_COUNT) & (F.col("place") <= most)).collect()
         return pd.DataFrame([r["by"] for r in best], index=[r["word"] for r in best], dtype=float).fillna(0.0)
 
     known, parts = table(counts, KNOWN_WORDS), table(gram_counts, KNOWN_GRAMS)
@@ -156,11 +158,27 @@ def _has_letters(texts: pa.Array) -> np.ndarray:
 
 
 def keep_known_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents whose text has letters, so that a language can be told; also where the model has learned none."""
-    if not model.languages:
-        return keep_documents(documents, lambda: _has_letters)
+    """The documents whose text has letters, so that a language can be told; a null ``lang`` becomes the predicted one.
+
+    Where the model has learned no language, ``lang`` stays as it is.
+    """
     identifier = _shared(documents.sparkSession, model)
-    return keep_documents(documents, lambda: lambda texts: identifier()(texts)["lang_pred"] != UNDETERMINED)
+    known = bool(model.languages)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        identify_texts = identifier()
+        for batch in slices(batches):
+            if known:
+                predicted = pa.array(identify_texts(batch.column("text"))["lang_pred"], pa.string())
+                kept = pc.not_equal(predicted, UNDETERMINED)
+                if "lang" in batch.schema.names:
+                    place = batch.schema.get_field_index("lang")
+                    batch = batch.set_column(place, "lang", pc.coalesce(batch.column(place), predicted.cast(batch.schema.field(place).type)))
+            else:
+                kept = pa.array(_has_letters(batch.column("text")), pa.bool_())
+            yield batch.filter(kept)
+
+    return documents.mapInArrow(run, documents.schema)
 
 
 def fold(key: str, folds: int) -> Column:

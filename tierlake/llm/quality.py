@@ -13,11 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.llm.arrow_rows import per_document
 from tierlake.llm.ordinal import OrdinalModel, fit_ordinal
+from tierlake.llm.samples import first_by_hash
 from tierlake.llm.words import word_blocks
 
 BUCKETS = 1024
@@ -98,9 +99,8 @@ def train_quality_model(documents: DataFrame, ratings: DataFrame) -> QualityMode
 
     At most ``DOCUMENTS_PER_GRADE`` documents a grade are read.
     """
-    order = Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"))
-    rated = ratings.filter("quality is not null").select("doc_id", "quality").withColumn("n", F.row_number().over(order))
-    sample = F.broadcast(rated.filter(F.col("n") <= DOCUMENTS_PER_GRADE).drop("n"))
+    rated = ratings.filter("quality is not null and doc_id is not null").select("doc_id", "quality")
+    sample = F.broadcast(first_by_hash(rated, "quality", "doc_id", DOCUMENTS_PER_GRADE))
     shares = per_document(
         documents.join(sample.select("doc_id"), "doc_id", "left_semi"),
         lambda: lambda texts: {"shares": pa.array([row.tobytes() for row in hashed_shares(texts)], pa.binary())},

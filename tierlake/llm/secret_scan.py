@@ -108,7 +108,8 @@ def train_secret_tagger(documents: DataFrame, sequences: int = SEQUENCES) -> Tok
     known = rows.mapInArrow(_sequences(True), kinds).orderBy("place", "features").limit(sequences).toArrow()
     if not len(known):
         return None
-    others = rows.orderBy("place", F.xxhash64("text")).limit(sequences).mapInArrow(_sequences(False), kinds).toArrow()
+    last = rows.select("place").orderBy("place").limit(sequences).agg(F.max("place")).first()[0]
+    others = rows.filter(F.col("place") <= last).mapInArrow(_sequences(False), kinds).orderBy("place", "features").limit(sequences).toArrow()
     table = pa.concat_tables([known, others])
     tags = np.frombuffer(b"".join(table.column("tags").to_pylist()), dtype=np.int8).reshape(-1, SEQUENCE_WORDS)
     features = np.frombuffer(b"".join(table.column("features").to_pylist()), dtype=np.int32)
