@@ -55,3 +55,17 @@ def test_operators_give_a_row_for_each_row(spark, tmp_path):
 def test_documents_without_language_labels_stay(spark):
     docs = documents(spark, [(1, "some words"), (2, "12 !?"), (3, None), (4, "été")]).withColumn("lang", F.lit(None).cast("string"))
     assert sorted(r["doc_id"] for r in corpus_pipeline.known_languages(spark, docs, "").collect()) == [1, 4]
+
+
+def test_missing_languages_are_filled_in(spark):
+    texts = [("the cat and the dog", "en"), ("le chat et le chien", "fr")] * 5 + [("the dog and the cat", None), ("12 !?", None)]
+    docs = spark.createDataFrame([(k, t, lang, len(t)) for k, (t, lang) in enumerate(texts)], SCHEMA)
+    kept = {r["doc_id"]: r["lang"] for r in corpus_pipeline.known_languages(spark, docs, "").collect()}
+    assert kept == {**{k: lang for k, (_, lang) in enumerate(texts[:10])}, 10: "en"}
+
+
+def test_a_column_named_like_a_key(spark):
+    docs = spark.createDataFrame([(1, numbered("a", 60), 5), (2, numbered("a", 60), 5), (3, numbered("b", 60), 5)], "doc_id long, text string, row_key int")
+    found = sorted((r["doc_id"], r["component_id"]) for r in shingle_join.near_duplicate_components(docs).collect())
+    assert found == [(1, 1), (2, 1), (3, 3)]
+    assert sorted(tuple(r)[:3] for r in substring_dedup.remove_repeated_passages(docs).collect()) == [(1, 60, 60), (2, 60, 60), (3, 60, 0)]

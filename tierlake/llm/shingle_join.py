@@ -26,8 +26,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierlake.llm.arrow_rows import per_document
-from tierlake.llm.row_keys import keyed_rows, read_keyed
+from tierlake.llm.arrow_rows import per_document, slices
+from tierlake.llm.key_bitmap import key_bitmap, marked
+from tierlake.llm.row_keys import ROW_KEY, keyed_rows, read_keyed
 from tierlake.llm.words import WordBlock, mix, word_blocks
 from tierlake.operators.graph import connected_components
 
@@ -83,7 +84,8 @@ def _first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             place = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             chosen = order[place < np.repeat(sizes // 4 + sizes // 12 + 2, sizes)]
             ids = batch.column("row_key").take(pa.array(documents[chosen] + block.first))
-            yield pa.record_batch([ids, pa.array(hashes[chosen].view(np.int64))], ["row_key", "shingle"])
+            # Shorter hashes do: where two shingles share one, a document more is looked at.
+            yield pa.record_batch([ids, pa.array((hashes[chosen] >> np.uint64(24)).view(np.int64))], ["row_key", "shingle"])
 
 
 def _candidates(documents: DataFrame, sets: DataFrame) -> DataFrame:
@@ -96,6 +98,19 @@ def _candidates(documents: DataFrame, sets: DataFrame) -> DataFrame:
     return classes.join(alone, "row_key", "left").filter(enough).select("row_key")
 
 
+def _texts_of(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``row_key, text`` of the chosen rows; a bitmap of their keys keeps most other texts out of the join."""
+    chosen = chosen.checkpoint()
+    bitmap = rows.sparkSession.sparkContext.broadcast(key_bitmap(chosen.select(F.xxhash64("row_key").alias("key"))))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield batch.filter(pa.array(marked(bitmap.value, batch.column("key").to_numpy()))).select(["row_key", "text"])
+
+    likely = rows.select("row_key", "text", F.xxhash64("row_key").alias("key")).mapInArrow(run, "row_key long, text string")
+    return likely.join(chosen, "row_key")
+
+
 def parity_sketch(documents: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document, band and value of each used lane of the documents' sketches.
 
@@ -135,8 +150,9 @@ def _lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _meetings(texts: DataFrame) -> DataFrame:
     """``lane, row_key`` for the rarest lanes of each document that others share."""
-    lanes = texts.mapInArrow(_lanes, "row_key long, band int, lane long, spare long")
-    shared = lanes.groupBy("lane").agg(F.count("*").alias("n")).filter("n > 1")
+    # Counting reads all columns, so that Spark shuffles the lanes once for the counts and the join.
+    lanes = texts.mapInArrow(_lanes, "row_key long, band int, lane long, spare long").filter("lane is not null").repartition("lane")
+    shared = lanes.groupBy("lane").agg(F.expr("count(row_key, band, spare)").alias("n")).filter("n > 1")
     own = Window.partitionBy("row_key", "band")
     ranked = lanes.join(shared, "lane").withColumn("place", F.row_number().over(own.orderBy("n", "lane"))).withColumn("shared", F.count("*").over(own))
     # Unshared lanes are the rarest: they use up places before any shared one.
@@ -235,11 +251,11 @@ def near_duplicate_rows(documents: DataFrame) -> DataFrame:
     """``row_key, doc_id, n_shingles`` of each row, and of its component's ``first`` row the ``doc_id`` and ``row_key``.
 
     The first row has the smallest id, null ids last, and among those the
-    smallest key.  Keys are those of ``documents`` if they have a ``row_key``.
+    smallest key.  Keys are those of ``documents`` if these have some.
     """
-    rows = keyed_rows(documents).select("row_key", F.col("doc_id").cast("long"), "text")
+    rows = keyed_rows(documents).select(F.col(ROW_KEY).alias("row_key"), F.col("doc_id").cast("long"), "text")
     sets = shingle_sets(rows).checkpoint()
-    texts = rows.select("row_key", "text").join(_candidates(rows, sets), "row_key").checkpoint()
+    texts = _texts_of(rows, _candidates(rows, sets)).checkpoint()
     labels = _components(texts).withColumnRenamed("id", "class_row")
     own = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")
     classes = sets.filter("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("row_key").alias("class_row"), F.min(own).alias("first"))

@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlake.llm.row_keys import keyed_rows, read_keyed
+from tierlake.llm.row_keys import ROW_KEY, keyed_rows, read_keyed
 from tierlake.llm.words import WordBlock, word_blocks
 from tierlake.plans.lake import shared_dir
 
@@ -157,14 +157,14 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
 def cut_repeated_passages(documents: DataFrame) -> DataFrame:
     """As ``remove_repeated_passages``, but all that stands outside the removed passages stays as it is, white space too.
 
-    Rows also have their ``row_key``, which is that of ``documents`` if they have one.
+    Rows also have their ``row_key``, that of ``documents`` if these have keys.
     """
     return _without_repeats(documents, _cut)
 
 
 def _without_repeats(documents: DataFrame, write: TextWriter) -> DataFrame:
     spark = documents.sparkSession
-    documents = keyed_rows(documents).select("row_key", F.col("doc_id").cast("long"), "text")
+    documents = keyed_rows(documents).select(F.col(ROW_KEY).alias("row_key"), F.col("doc_id").cast("long"), "text")
     anchors = _lone_places(documents.mapInArrow(_anchor_rows, _ROWS), "lone_anchors")
     path = f"{shared_dir(spark)}/passages-{uuid.uuid4().hex}"
     marked = documents.join(anchors, "row_key", "left").select(*_KEPT, "lone_anchors")
