@@ -3,7 +3,7 @@
 Each stage takes ``(spark, docs, data_dir)`` and returns a DataFrame that is
 written as Parquet and read again for the next stage:
 
-1. documents without a recognisable language go;
+1. documents without a recognisable language go, and those without a language label get one;
 2. of each group of near duplicates, the document with the smallest id stays;
 3. passages that several places share are cut from the texts;
 4. documents that hold a benchmark item go;
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tierlake.llm.decontamination import drop_leaks
 from tierlake.llm.language_id import keep_known_languages, train_language_model
-from tierlake.llm.row_keys import keyed_rows
+from tierlake.llm.row_keys import ROW_KEY, scanned_rows
 from tierlake.llm.sentencepiece_codec import encode_texts
 from tierlake.llm.shingle_join import near_duplicate_rows
 from tierlake.llm.substring_dedup import cut_repeated_passages
@@ -28,26 +28,23 @@ from tierlake.plans.lake import shared_dir
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language can be told, by a model of the documents' own labels.
-
-    Each gets a ``row_key``, by which later stages tell rows with null or repeated ids apart.
-    """
-    return keep_known_languages(docs, train_language_model(docs)).withColumn("row_key", F.monotonically_increasing_id())
+    """Documents whose language can be told, by a model of the documents' own labels; a null ``lang`` is filled in."""
+    return keep_known_languages(docs, train_language_model(docs))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The row with the smallest id of each near-duplicate component; texts without words have no duplicates."""
-    rows = keyed_rows(docs)
-    kept = near_duplicate_rows(rows).filter("row_key = first.row_key").select("row_key")
-    return rows.join(kept, "row_key", "left_semi").select(rows.columns)
+    rows = scanned_rows(docs)
+    kept = near_duplicate_rows(rows).filter("row_key = first.row_key").select(F.col("row_key").alias(ROW_KEY))
+    return rows.join(kept, ROW_KEY, "left_semi").select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, their texts without passages that occur elsewhere too and otherwise unchanged."""
-    rows = keyed_rows(docs)
-    texts = cut_repeated_passages(rows).select("row_key", "text", "n_removed")
+    rows = scanned_rows(docs)
+    texts = cut_repeated_passages(rows).select(F.col("row_key").alias(ROW_KEY), "text", "n_removed")
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return rows.drop("text").join(texts, "row_key").withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    return rows.drop("text").join(texts, ROW_KEY).withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
