@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
+import os
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import compare_with_sql, spark_rows
 from tests.edge_rows import edge_layout, edge_manifest, file_id_of
+from tierlake.plans import pipeline
 from tierlake.plans.formats import multiset_equal, read_table_as, round_trip, write_table
 from tierlake.plans.lake import Lake
 from tierlake.plans.pipeline import (
@@ -18,10 +22,12 @@ from tierlake.plans.pipeline import (
     load_bronze,
     refine_silver,
     reload_period,
+    run_published,
     silver_rows_of,
     split_quarantine,
 )
-from tierlake.sources.trips import current_bronze
+from tierlake.sources.landing import SourceMissing, Transfer, open_source
+from tierlake.sources.trips import current_bronze, read_table
 
 
 def fresh(spark, tmp_path):
@@ -173,3 +179,49 @@ def test_round_trip_all_formats(spark, tmp_path):
     df = spark.createDataFrame([(1, dt.datetime(2023, 5, 31, 23, 59, 59, 1)), (2, None)], "a bigint, t timestamp_ntz")
     out = round_trip(df, str(tmp_path / "rt"))
     assert all(r.equal_rows and r.row_count == 2 for r in out.collect())
+
+
+TABLES = [BRONZE, SILVER, pipeline.GOLD_MONTHLY, pipeline.GOLD_HOURLY]
+
+
+def published_months(spark, data_dir, folder):
+    """A made-up manifest of three months, each file cut out of the older trip table."""
+    rows = []
+    for file_id, period in ((202301001, "2023-01"), (202302001, "2023-02"), (202304001, "2023-04")):
+        path = f"{folder}/{period}"
+        read_table(spark, data_dir, "taxi_trips").filter(F.col("file_id") == file_id).drop("file_id").coalesce(1).write.parquet(path)
+        part = next(name for name in os.listdir(path) if name.endswith(".parquet"))
+        rows.append((file_id, period, f"{path}/{part}", dt.datetime(2023, 9, 1), 1))
+    return spark.createDataFrame(rows, "file_id bigint, period string, uri string, published_at timestamp_ntz, byte_size bigint")
+
+
+def test_an_outage_leaves_stored_months_alone(spark, small_dir, tmp_path):
+    lake, manifest = fresh(spark, tmp_path), published_months(spark, small_dir, tmp_path)
+    first = run_published(lake, manifest, pause=0).orderBy("period").collect()
+    assert [r.status for r in first] == ["ok", "ok", "missing", "ok", "missing", "missing", "missing"]
+    before = [sorted(map(str, spark_rows(lake.read(*t)))) for t in TABLES]
+
+    def outage(uri, start):
+        if "2023-01" in uri:
+            raise SourceMissing("made-up outage")
+        found = open_source(uri, start)
+        return Transfer(io.BytesIO(found.stream.read(1000)), start, found.size) if "2023-04" in uri else found
+
+    again = run_published(lake, manifest, opener=outage, pause=0).orderBy("period").collect()
+    assert [r.status for r in again] == ["unavailable", "ok", "missing", "unavailable", "missing", "missing", "missing"]
+    assert [r[2:] for r in again] == [r[2:] for r in first]
+    assert [sorted(map(str, spark_rows(lake.read(*t)))) for t in TABLES] == before
+
+    def nothing(uri, start):
+        raise SourceMissing("made-up outage")
+
+    run_published(lake, manifest, opener=nothing, pause=0)
+    assert [sorted(map(str, spark_rows(lake.read(*t)))) for t in TABLES] == before
+
+
+def test_table_counts_and_hourly_table(spark, sf_dir, duck, tmp_path):
+    lake = fresh(spark, tmp_path)
+    pipeline.run_layers(lake, TripSource.from_dir(spark, sf_dir))
+    compare_with_sql(pipeline.table_counts(lake), duck, pipeline.END_TO_END_RUN_SQL)
+    hours = [(r.date, r.hours) for r in pipeline.serve_hourly(spark, lake).collect()]
+    assert hours == sorted(hours) and len(hours) == lake.read(*pipeline.GOLD_HOURLY).count()

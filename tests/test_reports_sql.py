@@ -62,7 +62,6 @@ CASES = [
     (pipeline, "silver_refine"),
     (pipeline, "gold_refresh"),
     (pipeline, "serve_gold_sql"),
-    (pipeline, "end_to_end_run"),
     (pipeline, "reload_republished_period"),
     (pipeline, "quarantine_invalid_trips"),
     (pipeline, "backfill_bronze_range"),

@@ -1,5 +1,6 @@
-"""Command line: run the layered job or print a report.
+"""Command line: run the whole job from the published files, run the layers over stored tables, or print a report.
 
+    python -m tierlake run --manifest FILES.parquet --lake ROOT [--name taxi] [--first 2023-01 --last 2023-07]
     python -m tierlake layers --data DIR --lake ROOT [--name taxi] [--first 2023-01 --last 2023-07]
     python -m tierlake report NAME --data DIR [--limit 50 | --out DIR]
 
@@ -33,12 +34,15 @@ def _reports() -> dict:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tierlake")
     sub = parser.add_subparsers(dest="command", required=True)
-    layers = sub.add_parser("layers", help="load bronze, refine silver, refresh gold")
+    run = sub.add_parser("run", help="land the published files, then load bronze, refine silver, refresh gold")
+    run.add_argument("--manifest", required=True, help="Parquet table of the published files")
+    layers = sub.add_parser("layers", help="load bronze, refine silver, refresh gold from stored trip tables")
     layers.add_argument("--data", required=True, help="folder of the trip, manifest and zone tables")
-    layers.add_argument("--lake", required=True, help="root folder of the lake tables")
-    layers.add_argument("--name", default="tierlake", help="lake name, the prefix of the layer schemas")
-    layers.add_argument("--first", default="2023-01")
-    layers.add_argument("--last", default="2023-07")
+    for job in (run, layers):
+        job.add_argument("--lake", required=True, help="root folder of the lake tables")
+        job.add_argument("--name", default="tierlake", help="lake name, the prefix of the layer schemas")
+        job.add_argument("--first", default="2023-01")
+        job.add_argument("--last", default="2023-07")
     report = sub.add_parser("report", help="print one report")
     report.add_argument("name", choices=sorted(_reports()))
     report.add_argument("--data", required=True)
@@ -47,15 +51,15 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("tierlake").getOrCreate()
-    if args.command == "layers":
-        from tierlake.plans.lake import Lake
-        from tierlake.plans.pipeline import TripSource, load_bronze, refine_silver, refresh_gold, serve_monthly
+    if args.command in ("run", "layers"):
+        from tierlake.plans.pipeline import TripSource, open_lake, run_layers, run_published
 
-        lake = Lake(spark, args.lake, args.name)
-        load_bronze(lake, TripSource.from_dir(spark, args.data), args.first, args.last).show(100, False)
-        refine_silver(lake)
-        refresh_gold(lake)
-        serve_monthly(spark, lake).show(100, False)
+        lake = open_lake(spark, args.lake, args.name)
+        if args.command == "run":
+            report = run_published(lake, spark.read.parquet(args.manifest), args.first, args.last)
+        else:
+            report = run_layers(lake, TripSource.from_dir(spark, args.data), args.first, args.last)
+        report.orderBy("period").show(1000, False)
     elif args.out:
         _reports()[args.name](spark, args.data).write.parquet(args.out)
     else:

@@ -147,10 +147,14 @@ class Lake:
 
     # ------------------------------------------------------------ writes
 
-    def replace_partitions(self, df: DataFrame, layer: str, table: str, partition_col: str) -> str:
-        """Replace the partitions present in ``df``; other partitions are untouched."""
+    def write_partitions(self, df: DataFrame, layer: str, table: str, partition_col: str) -> None:
+        """As ``replace_partitions``, for several commits in a row: the caller registers the table after the last."""
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).format(self.fmt).save(self.path(layer, table)))
+
+    def replace_partitions(self, df: DataFrame, layer: str, table: str, partition_col: str) -> str:
+        """Replace the partitions present in ``df``; other partitions are untouched."""
+        self.write_partitions(df, layer, table, partition_col)
         return self.register(layer, table, partitioned=True, written=df)
 
     def clear_partitions(self, layer: str, table: str, partition_col: str, values: Sequence[str]) -> None:

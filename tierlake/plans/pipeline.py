@@ -15,9 +15,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.functions.timekeys import year_month
@@ -26,6 +26,7 @@ from tierlake.operators.quality import quarantine_reason
 from tierlake.operators.refine import keep_months, ntz_literal
 from tierlake.plans.common_sql import ANALYSED_TRIPS_CTE, exact_mean_2dp_sql
 from tierlake.plans.lake import Lake
+from tierlake.sources.landing import PAUSE_SECONDS, Opener, land_files, open_source
 from tierlake.sources.manifest import current_file_map, period_status
 from tierlake.sources.trips import (
     ANALYSED_MONTHS,
@@ -58,10 +59,14 @@ def open_lake(spark: SparkSession, root: str, name: str = "tierlake") -> Lake:
 
 @dataclass
 class TripSource:
-    """Where bronze reads from: the manifest and one DataFrame per stored layout."""
+    """Where bronze reads from: the manifest and one DataFrame per stored layout.
+
+    ``unavailable`` are periods whose current file could not be had this time.
+    """
 
     manifest: DataFrame
     layouts: list[DataFrame]
+    unavailable: frozenset[str] = field(default_factory=frozenset)
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> "TripSource":
@@ -71,16 +76,15 @@ class TripSource:
     def from_landing(cls, spark: SparkSession, manifest: DataFrame, landed: DataFrame) -> "TripSource":
         """Read back landed copies: one scan per landed file, each with its own schema.
 
-        ``landed`` rows: period, file_id, landed_path (NULL when the copy failed).
+        ``landed`` rows: period, file_id, landed_path and error (NULL unless the copy failed).
         The plan has one scan per loaded file, which is one per period.
         """
-        layouts = []
-        for r in landed.filter(F.col("landed_path").isNotNull()).collect():
-            df = spark.read.parquet(r.landed_path).withColumn("file_id", F.lit(r.file_id).cast("bigint"))
-            layouts.append(df)
-        if not layouts:
-            raise ValueError("nothing was landed")
-        return cls(manifest, layouts)
+        copies = landed.collect()
+        layouts = [
+            spark.read.parquet(r.landed_path).withColumn("file_id", F.lit(r.file_id).cast("bigint"))
+            for r in copies if r.landed_path is not None
+        ]
+        return cls(manifest, layouts, frozenset(r.period for r in copies if r.error is not None))
 
     def as_of(self, moment: dt.datetime, period: str | None = None) -> "TripSource":
         """The source as known at ``moment``: later publications, of ``period`` only if given, not yet seen."""
@@ -88,7 +92,7 @@ class TripSource:
         if period is not None:
             seen |= F.col("period") != period
         m = self.manifest.withColumn("published_at", F.when(seen, F.col("published_at")))
-        return TripSource(m, self.layouts)
+        return TripSource(m, self.layouts, self.unavailable)
 
     def file_row_counts(self, file_ids: Sequence[int]) -> DataFrame:
         """Rows per file among ``file_ids`` (reads only the ``file_id`` column)."""
@@ -102,13 +106,12 @@ class TripSource:
 # ---------------------------------------------------------------- bronze
 
 
-def bronze_counts(lake: Lake) -> dict[str, int]:
-    """Stored rows of each source period, whatever the load log says."""
+def bronze_counts(lake: Lake, periods: Sequence[str]) -> dict[str, int]:
+    """Stored rows of the given source periods, whatever the load log says; reads no data columns."""
     if not lake.exists(*BRONZE):
         return {}
-    lake.register(*BRONZE, partitioned=True)
-    rows = lake.read(*BRONZE).groupBy("source_period").agg(F.count(F.lit(1)).alias("n"))
-    return {r.source_period: r.n for r in rows.collect()}
+    rows = lake.read(*BRONZE).filter(F.col("source_period").isin(list(periods)))
+    return {r.source_period: r["count"] for r in rows.groupBy("source_period").count().collect()}
 
 
 def load_bronze(
@@ -120,28 +123,39 @@ def load_bronze(
     then an entry in the load log.  With ``resume``, a period is skipped if
     its current file is logged and bronze holds as many rows of it as were
     logged, so a restart after a stop loads only what is not there.  A period
-    without a current file that has rows keeps none in bronze.
+    without a current file that has rows keeps none in bronze, but one whose
+    file is unavailable keeps what it has.
 
-    Returns one row per period: period, file_id, status ('ok', 'empty' or
-    'missing') and rows_loaded (bronze rows of that period after the load).
-    Missing and empty periods are reported, not fatal.
+    Returns one row per period: period, file_id, status ('ok', 'empty',
+    'missing' or 'unavailable') and rows_loaded (bronze rows of that period
+    after the load).  Only other faults stop the load.
     """
     spark = lake.spark
-    files = current_file_map(source.manifest, first, last)
-    schema = "file_id bigint, row_count bigint"
-    counts = source.file_row_counts(list(files)).collect() if files else []
-    counts = spark.createDataFrame(counts, schema)
+    files = {f: p for f, p in current_file_map(source.manifest, first, last).items() if p not in source.unavailable}
+    counts = source.file_row_counts(list(files)).collect() if files and source.layouts else []
+    counts = spark.createDataFrame(counts, "file_id bigint, row_count bigint")
     status = sorted(period_status(spark, source.manifest, counts, first, last).collect(), key=lambda r: r.period)
-    stored = bronze_counts(lake)
+    periods = [r.period for r in status]
+    if lake.exists(*BRONZE):
+        lake.register(*BRONZE, partitioned=True)
+    stored = bronze_counts(lake, periods)
     done = lake.loads(*BRONZE) if resume else {}
+    loaded = {}
     for r in status:
         if r.status != "ok" or done.get(r.period) == (r.file_id, r.row_count) and stored.get(r.period) == r.row_count:
             continue
-        lake.replace_partitions(bronze_of_files(source.layouts, {r.file_id: r.period}), *BRONZE, "source_period")
+        lake.write_partitions(bronze_of_files(source.layouts, {r.file_id: r.period}), *BRONZE, "source_period")
         lake.log_loads(*BRONZE, [(r.period, r.file_id, r.row_count)])
-    lake.clear_partitions(*BRONZE, "source_period", [r.period for r in status if r.status != "ok" and stored.get(r.period)])
-    loaded_rows = bronze_counts(lake)
-    report = [(r.period, r.file_id, r.status, int(loaded_rows.get(r.period, 0))) for r in status]
+        loaded[r.file_id] = r.period
+    if loaded:
+        lake.register(*BRONZE, partitioned=True, written=bronze_of_files(source.layouts, loaded))
+    gone = [r.period for r in status if r.status != "ok" and r.period not in source.unavailable and stored.get(r.period)]
+    lake.clear_partitions(*BRONZE, "source_period", gone)
+    stored = bronze_counts(lake, periods)
+    report = [
+        (r.period, r.file_id, "unavailable" if r.period in source.unavailable else r.status, int(stored.get(r.period, 0)))
+        for r in status
+    ]
     return spark.createDataFrame(
         report, "period string, file_id bigint, status string, rows_loaded bigint"
     ).orderBy("period")
@@ -171,10 +185,12 @@ def refine_silver(
     targets = sorted(set(rebuild if rebuild is not None else months) & set(months))
     if not targets:
         return []
-    rows = silver_rows_of(bronze_rows(lake), targets)
-    present = {r.year_month for r in rows.select("year_month").distinct().collect()}
+    written = Observation()
+    rows = silver_rows_of(bronze_rows(lake), targets).observe(written, F.collect_set("year_month").alias("months"))
+    lake.write_partitions(rows, *SILVER, "year_month")
+    present = set(written.get["months"] or ())
     if present:
-        lake.replace_partitions(rows, *SILVER, "year_month")
+        lake.register(*SILVER, partitioned=True, written=rows)
     lake.clear_partitions(*SILVER, "year_month", [m for m in targets if m not in present])
     return targets
 
@@ -207,21 +223,41 @@ def serve_hourly(spark: SparkSession, lake: Lake) -> DataFrame:
     return spark.sql(f"SELECT * FROM {lake.table_name(*GOLD_HOURLY)} ORDER BY date, hours")
 
 
-def run_layers(lake: Lake, source: TripSource) -> DataFrame:
-    """Bronze, then silver, then gold; a failing layer raises and stops the run.
+def table_counts(lake: Lake) -> DataFrame:
+    """The row count of every published table."""
+    names = {"bronze": BRONZE, "silver": SILVER, "gold_monthly": GOLD_MONTHLY, "gold_hourly": GOLD_HOURLY}
+    counts = [(name, lake.read(*table).count()) for name, table in names.items()]
+    return lake.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
-    Returns the row count of every published table.
-    """
-    load_bronze(lake, source)
+
+def month_report(lake: Lake, loaded: DataFrame) -> DataFrame:
+    """What a run left for each period that ``loaded`` reports: status, bronze and silver rows, and the gold mean."""
+    silver = lake.read(*SILVER).groupBy(F.col("year_month").alias("period")).agg(F.count("*").alias("silver_rows"))
+    gold = lake.read(*GOLD_MONTHLY).withColumnRenamed("year_month", "period")
+    return loaded.join(silver, "period", "left").join(gold, "period", "left").select(
+        "period", "status", F.col("rows_loaded").alias("bronze_rows"), F.coalesce("silver_rows", F.lit(0)).alias("silver_rows"), "avg_total_amount")
+
+
+def run_layers(lake: Lake, source: TripSource, first: str = LOAD_FIRST, last: str = LOAD_LAST) -> DataFrame:
+    """Bronze, then silver, then gold; a failing layer raises and stops the run.  Returns the ``month_report``."""
+    loaded = load_bronze(lake, source, first, last)
     refine_silver(lake)
     refresh_gold(lake)
-    counts = [
-        ("bronze", lake.read(*BRONZE).count()),
-        ("silver", lake.read(*SILVER).count()),
-        ("gold_monthly", lake.read(*GOLD_MONTHLY).count()),
-        ("gold_hourly", lake.read(*GOLD_HOURLY).count()),
-    ]
-    return lake.spark.createDataFrame(counts, "table_name string, row_count bigint")
+    return month_report(lake, loaded)
+
+
+def run_published(
+    lake: Lake, manifest: DataFrame, first: str = LOAD_FIRST, last: str = LOAD_LAST,
+    opener: Opener = open_source, pause: float = PAUSE_SECONDS,
+) -> DataFrame:
+    """The whole job: land the current files of a manifest, then run all layers from the landed copies.
+
+    A month whose file can't be had whole keeps its landed copy and its bronze
+    rows, and the returned ``month_report`` calls it 'unavailable'; all other
+    months are refreshed.
+    """
+    _, landed = land_files(lake.spark, manifest, f"{lake.root}/landing", first, last, opener=opener, pause=pause)
+    return run_layers(lake, TripSource.from_landing(lake.spark, manifest, landed), first, last)
 
 
 def reload_period(lake: Lake, source: TripSource, period: str,
@@ -320,12 +356,6 @@ def serve_gold_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 SERVE_GOLD_SQL_SQL = GOLD_REFRESH_SQL + " ORDER BY year_month"
 
 
-def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze, silver and gold in order; the row count of every published table."""
-    lake = Lake.fresh(spark, "end_to_end_run")
-    return run_layers(lake, TripSource.from_dir(spark, data_dir))
-
-
 END_TO_END_RUN_SQL = ANALYSED_TRIPS_CTE + """
 SELECT 'bronze' AS table_name, (SELECT count(*) FROM bronze) AS row_count
 UNION ALL SELECT 'silver', (SELECT count(*) FROM analysed)
