@@ -13,6 +13,8 @@ Writes go to the storage path first and register the table afterwards:
 * ``append`` registers any existing files before adding rows, so an
   unregistered path is extended, never replaced.
 * ``overwrite`` replaces the whole table.
+* ``release`` points the names of tables written aside at their new files, and
+  ``rewriting`` lets a copy stand in for partitions while they are replaced.
 
 Registration is ``CREATE TABLE ... USING fmt LOCATION path``, which keeps
 tables findable by name from any session sharing the catalog, and
@@ -23,7 +25,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +60,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has just written itself."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+_REWRITES = "layer string, table string, partition_col string, values array<string>, copy string, done boolean"
+
+
 class Lake:
     """Bronze, silver and gold tables under one root folder."""
 
@@ -240,3 +252,89 @@ class Lake:
         log = self.spark.read.schema("period string, months array<string>, logged_at timestamp").parquet(self._rebuild_path())
         last = log.filter(F.col("period") == period).agg(F.max_by("months", "logged_at").alias("months")).first()
         return set(last.months or [])
+
+    # ------------------------------------------------------------ releases
+
+    def write_aside(self, df: DataFrame, layer: str, table: str) -> str:
+        """Write a candidate for a table into a folder of its own, where no reader looks; returns the path."""
+        path = f"{self.root}/{layer}/_releases/{table}-{uuid.uuid4().hex}"
+        df.write.format(self.fmt).save(path)
+        return path
+
+    def _point(self, name: str, path: str) -> None:
+        if self.spark.catalog.tableExists(name):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            self.spark.sql(f"REFRESH TABLE {name}")
+        else:
+            self.spark.sql(f"CREATE TABLE {name} USING {self.fmt} LOCATION '{path}'")
+
+    def _release_log(self) -> str:
+        return f"{self.root}/_loads/releases"
+
+    def release(self, candidates: dict[tuple[str, str], str]) -> None:
+        """Let the names of several tables lead to their candidates; earlier files stay.
+
+        The release counts once it is logged: ``restore_release`` completes one
+        that was stopped while the names were switched.
+        """
+        rows = [(layer, table, path[len(self.root):]) for (layer, table), path in candidates.items()]
+        log = self.spark.createDataFrame([(rows,)], "tables array<struct<layer: string, table: string, path: string>>")
+        log.withColumn("released_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(self._release_log())
+        self.restore_release()
+
+    def restore_release(self) -> None:
+        """Point the tables of the last release at its files, if there was one."""
+        if not path_exists(self.spark, self._release_log()):
+            return
+        last = self.spark.read.parquet(self._release_log()).agg(F.max_by("tables", "released_at").alias("tables")).first()
+        for layer, table, path in last.tables or ():
+            self.ensure_namespace(layer)
+            self._point(self.table_name(layer, table), f"{self.root}{path}")
+
+    # ------------------------------------------------------------ rewrites
+
+    def _rewrite_log(self) -> str:
+        return f"{self.root}/_loads/rewrites"
+
+    def _log_rewrite(self, layer: str, table: str, partition_col: str, values: Sequence[str], copy: str, done: bool) -> None:
+        row = self.spark.createDataFrame([(layer, table, partition_col, list(values), copy, done)], _REWRITES)
+        row.coalesce(1).write.mode("append").parquet(self._rewrite_log())
+
+    def _locate(self, layer: str, table: str, partition_col: str, values: Sequence[str], folder: str) -> None:
+        name = self.table_name(layer, table)
+        for value in values:
+            self.spark.sql(f"ALTER TABLE {name} PARTITION ({partition_col} = '{value}') SET LOCATION '{folder}/{partition_col}={value}'")
+        self.spark.sql(f"REFRESH TABLE {name}")
+
+    @contextmanager
+    def rewriting(self, rows: DataFrame, layer: str, table: str, partition_col: str, values: Sequence[str]) -> Iterator[DataFrame]:
+        """While the body replaces the partitions ``values``, a copy of their ``rows`` stands in for them.
+
+        The body gets the copy to read from.  If it fails, the copy goes on
+        standing in, and ``finish_rewrites`` puts its rows back in place.
+        """
+        copy = f"{self.root}/_rewrites/{layer}-{table}-{uuid.uuid4().hex}"
+        rows.write.partitionBy(partition_col).format(self.fmt).save(copy)
+        self._log_rewrite(layer, table, partition_col, values, copy[len(self.root):], False)
+        self._locate(layer, table, partition_col, values, copy)
+        yield self._copied(copy, partition_col)
+        self._locate(layer, table, partition_col, values, self.path(layer, table))
+        self._log_rewrite(layer, table, partition_col, values, copy[len(self.root):], True)
+        remove_folder(self.spark, copy)
+
+    def _copied(self, copy: str, partition_col: str) -> DataFrame:
+        # Partition values are strings, whatever they look like.
+        schema = self.spark.read.format(self.fmt).load(copy).schema
+        fields = ", ".join(f"`{f.name}` {'string' if f.name == partition_col else f.dataType.simpleString()}" for f in schema)
+        return self.spark.read.schema(fields).format(self.fmt).load(copy)
+
+    def finish_rewrites(self) -> None:
+        """Complete rewrites that were stopped, from the copies that stand in for their partitions."""
+        if not path_exists(self.spark, self._rewrite_log()):
+            return
+        log = self.spark.read.schema(_REWRITES).parquet(self._rewrite_log())
+        for r in log.groupBy("layer", "table", "partition_col", "values", "copy").agg(F.max("done").alias("done")).filter("not done").collect():
+            self.write_partitions(self._copied(f"{self.root}{r.copy}", r.partition_col), r.layer, r.table, r.partition_col)
+            self.register(r.layer, r.table, partitioned=True)
+            self._locate(r.layer, r.table, r.partition_col, r["values"], self.path(r.layer, r.table))
+            self._log_rewrite(r.layer, r.table, r.partition_col, r["values"], r.copy, True)

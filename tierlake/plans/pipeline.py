@@ -8,7 +8,7 @@
   partitioned by ``year_month``.  A rebuild replaces the months it covers and
   empties a month that has no rows left.
 * Gold: mean total amount per month and mean passengers per date and hour,
-  each overwritten whole.
+  each written whole beside the old table, whose name then leads to the new one.
 """
 
 from __future__ import annotations
@@ -51,9 +51,11 @@ HOURLY_MONTH = "2023-05"
 
 
 def open_lake(spark: SparkSession, root: str, name: str = "tierlake") -> Lake:
-    """Open an existing lake in a new application: register every layer table found."""
+    """Open an existing lake in a new application: complete what was stopped and register every layer table found."""
     lake = Lake(spark, root, name)
+    lake.finish_rewrites()
     lake.register_all(PARTITIONED)
+    lake.restore_release()
     return lake
 
 
@@ -207,11 +209,18 @@ def months_fed_by(lake: Lake, period: str, months: Sequence[str] = ANALYSED_MONT
 # ---------------------------------------------------------------- gold
 
 
-def refresh_gold(lake: Lake, hourly_month: str = HOURLY_MONTH) -> None:
-    """Overwrite both gold tables from silver."""
+def gold_candidates(lake: Lake, hourly_month: str = HOURLY_MONTH) -> dict[tuple[str, str], str]:
+    """Compute both gold tables from silver, each into a folder that no reader sees yet."""
     silver = lake.read(*SILVER)
-    lake.overwrite(mean_by_group(silver, "year_month", "total_amount", "avg_total_amount"), *GOLD_MONTHLY)
-    lake.overwrite(mean_by_date_hour(silver, month=hourly_month), *GOLD_HOURLY)
+    return {
+        GOLD_MONTHLY: lake.write_aside(mean_by_group(silver, "year_month", "total_amount", "avg_total_amount"), *GOLD_MONTHLY),
+        GOLD_HOURLY: lake.write_aside(mean_by_date_hour(silver, month=hourly_month), *GOLD_HOURLY),
+    }
+
+
+def refresh_gold(lake: Lake, hourly_month: str = HOURLY_MONTH) -> None:
+    """Replace both gold tables, computed from silver."""
+    lake.release(gold_candidates(lake, hourly_month))
 
 
 def serve_monthly(spark: SparkSession, lake: Lake) -> DataFrame:
