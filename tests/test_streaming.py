@@ -7,14 +7,16 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tierlake.plans.lake import Lake
 from tierlake.plans.pipeline import BRONZE
 from tierlake.streaming import aggregates
 from tierlake.streaming.bronze import run_bronze_ingest
-from tierlake.streaming.sinks import run_append, run_complete
-from tierlake.streaming.sources import trip_stream
+from tierlake.streaming.ledger import HOURS, late_row_ledger, run_late_row_ledger
+from tierlake.streaming.sinks import publish_each_batch, run_append, run_complete
+from tierlake.streaming.sources import pickup_stream, trip_stream
 
 SCHEMA = pa.schema([
     ("VendorID", pa.int32()), ("tpep_pickup_datetime", pa.timestamp("us")),
@@ -67,12 +69,12 @@ def _deliver(folder, upto):
 
 def test_hourly_counts_restart(spark, tmp_path):
     folder, manifest, schema = _setup(spark, tmp_path)
-    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    lake, ck = Lake(spark, str(tmp_path / "lake"), name="hour_counts"), str(tmp_path / "ck")
     for upto in (1, 3, 3):
         _deliver(folder, upto)
         s = trip_stream(spark, {"old": folder}, {"old": schema}, manifest)
-        run_complete(aggregates.hourly_zone_counts(s), out, ck).awaitTermination()
-    got = sorted((r.window_start, r.pu_location_id, r.trips) for r in spark.read.parquet(out).collect())
+        run_complete(aggregates.hourly_zone_counts(s), lake, ("gold", "hours"), ck).awaitTermination()
+    got = sorted((r.window_start, r.pu_location_id, r.trips) for r in lake.read("gold", "hours").collect())
     assert got == [
         (T(2023, 1, 5, 8), 1, 1), (T(2023, 1, 5, 8), 2, 1), (T(2023, 1, 31, 23), 1, 1),
         (T(2023, 2, 1, 9), 1, 2), (T(2023, 2, 2, 9), 3, 1),
@@ -82,14 +84,15 @@ def test_hourly_counts_restart(spark, tmp_path):
 def test_monthly_mean_and_monitor(spark, tmp_path):
     folder, manifest, schema = _setup(spark, tmp_path)
     _deliver(folder, 3)
+    lake, means_table, monitor = Lake(spark, str(tmp_path / "lake"), name="month_means"), ("gold", "means"), ("gold", "monitor")
     s = trip_stream(spark, {"old": folder}, {"old": schema}, manifest)
-    run_complete(aggregates.monthly_mean(s), str(tmp_path / "m"), str(tmp_path / "ck1")).awaitTermination()
-    means = {r.year_month: (r.trips, r.avg_total_amount) for r in spark.read.parquet(str(tmp_path / "m")).collect()}
+    run_complete(aggregates.monthly_mean(s), lake, means_table, str(tmp_path / "ck1")).awaitTermination()
+    means = {r.year_month: (r.trips, r.avg_total_amount) for r in lake.read(*means_table).collect()}
     assert means == {"2023-01": (3, 7.0), "2023-02": (3, 10.0)}
     s = trip_stream(spark, {"old": folder}, {"old": schema}, manifest)
-    run_complete(aggregates.late_row_monitor(s), str(tmp_path / "l"), str(tmp_path / "ck2")).awaitTermination()
+    run_complete(aggregates.late_row_monitor(s), lake, monitor, str(tmp_path / "ck2")).awaitTermination()
     mon = {r.file_id: (r.row_count, r.on_time, r.late, r.early, r.undated)
-           for r in spark.read.parquet(str(tmp_path / "l")).collect()}
+           for r in lake.read(*monitor).collect()}
     assert mon == {1: (3, 2, 0, 0, 1), 2: (2, 1, 1, 0, 0), 3: (2, 2, 0, 0, 0)}
 
 
@@ -110,6 +113,52 @@ def test_watermark_drops_closed_windows(spark, tmp_path):
     assert got[T(2023, 2, 1, 9)] == 2
 
 
+def test_published_result_is_always_whole(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"), name="whole_results")
+    publish = publish_each_batch(lake, "gold", "numbers")
+    publish(spark.range(3), 0)
+    reader = lake.read("gold", "numbers")
+    publish(spark.range(5), 1)
+    assert (reader.count(), lake.read("gold", "numbers").count()) == (3, 5)
+    failing = spark.range(4).select(F.raise_error(F.lit("made up for the test")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="made up for the test"):
+        publish(failing, 2)
+    assert lake.read("gold", "numbers").count() == 5
+
+
+def test_late_rows_are_accounted_for(spark, tmp_path):
+    folder, manifest, _ = _setup(spark, tmp_path)
+    later = [  # made up: a file four months on closes January and February, for its own rows too
+        (4, "2023-05", "a_2023-05.parquet", T(2023, 6, 1), [_row(T(2023, 5, 1)), _row(T(2023, 2, 2, 9)), _row(None)]),
+        (5, "2023-01", "a_2023-01_r2.parquet", T(2023, 7, 1), [_row(T(2023, 1, 5, 8)), _row(T(2023, 3, 1))]),
+    ]
+    entries = [(f, p, f"https://example.invalid/{name}", at, 100) for f, p, name, at, _ in later]
+    manifest = manifest.unionByName(spark.createDataFrame(entries, MANIFEST))
+    lake, ck = Lake(spark, str(tmp_path / "lake"), name="late_rows"), str(tmp_path / "ck")
+    run = lambda checkpoint: run_late_row_ledger(pickup_stream(spark, folder, manifest), lake, checkpoint).awaitTermination()
+    _deliver(folder, 3)
+    run(ck)
+    early = {r.pickup_hour: r.trips for r in lake.read(*HOURS).collect()}
+    for n, (_, _, name, _, rows) in enumerate(later):
+        _file(folder, name, rows, 10 + n)
+    run(ck)
+    run(ck)
+    expected = [(1, "2023-01", 3, 2, 0, 1, 0), (2, "2023-02", 2, 2, 0, 0, 0), (3, "2023-02", 2, 2, 0, 0, 0),
+                (4, "2023-05", 3, 1, 1, 1, 4), (5, "2023-01", 2, 1, 1, 0, 0)]
+    assert sorted(map(tuple, late_row_ledger(lake).collect())) == expected
+    hours = {r.pickup_hour: (r.trips, r.final) for r in lake.read(*HOURS).collect()}
+    assert hours == {h: (n, True) for h, n in early.items()} | {T(2023, 3, 1): (1, False), T(2023, 5, 1): (1, False)}
+
+
+def test_repeated_batch_counts_once(spark, tmp_path):
+    folder, manifest, _ = _setup(spark, tmp_path)
+    lake = Lake(spark, str(tmp_path / "lake"), name="repeated_batch")
+    _deliver(folder, 3)
+    for checkpoint in ("lost", "new"):  # progress lost before it was saved: the same batch comes again
+        run_late_row_ledger(pickup_stream(spark, folder, manifest), lake, str(tmp_path / checkpoint)).awaitTermination()
+    assert sum(r.row_count for r in late_row_ledger(lake).collect()) == 7
+
+
 def test_bronze_ingest_supersedes_and_resumes(spark, tmp_path):
     folder, manifest, schema = _setup(spark, tmp_path)
     lake = Lake(spark, str(tmp_path / "lake"), name="stream_lake")

@@ -268,6 +268,11 @@ class Lake:
         else:
             self.spark.sql(f"CREATE TABLE {name} USING {self.fmt} LOCATION '{path}'")
 
+    def switch(self, layer: str, table: str, path: str) -> None:
+        """Let one table's name lead to files written aside; earlier files stay."""
+        self.ensure_namespace(layer)
+        self._point(self.table_name(layer, table), path)
+
     def _release_log(self) -> str:
         return f"{self.root}/_loads/releases"
 
@@ -288,8 +293,7 @@ class Lake:
             return
         last = self.spark.read.parquet(self._release_log()).agg(F.max_by("tables", "released_at").alias("tables")).first()
         for layer, table, path in last.tables or ():
-            self.ensure_namespace(layer)
-            self._point(self.table_name(layer, table), f"{self.root}{path}")
+            self.switch(layer, table, f"{self.root}{path}")
 
     # ------------------------------------------------------------ rewrites
 

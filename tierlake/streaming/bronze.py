@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tierlake.plans.lake import Lake
 from tierlake.plans.pipeline import BRONZE
 from tierlake.sources.trips import LOAD_FIRST, LOAD_LAST
+from tierlake.streaming.sources import require_known_files
 
 
 def _newer(a, b) -> bool:
@@ -29,10 +30,7 @@ def _newer(a, b) -> bool:
 def ingest_batch(lake: Lake, manifest: DataFrame, first: str, last: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         info = {r.file_id: r for r in manifest.select("file_id", "period", "published_at", "byte_size").collect()}
-        unknown = batch.filter(F.col("period").isNull()).select("file_id").distinct().limit(10).collect()
-        if unknown:
-            # The batch is not marked as processed, so a restart with the entry in place loads the files.
-            raise ValueError(f"files without a manifest entry: {[r.file_id for r in unknown]}")
+        require_known_files(batch)
         batch = batch.filter(F.col("period").between(first, last))
         # Which files the batch holds: a metadata-only pass (no data columns read).
         ids = [r.file_id for r in batch.select("file_id").distinct().collect() if r.file_id is not None]
