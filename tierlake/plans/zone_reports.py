@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tierlake.functions.money import cents
 from tierlake.functions.timekeys import hour_of_day, wall_clock_date
 from tierlake.operators.joins import bounded_broadcast
 from tierlake.plans.common_sql import ALL_TRIP_ROWS_CTE, ANALYSED_TRIPS_CTE
@@ -92,11 +93,14 @@ def borough_flow_matrix_of(trips: DataFrame, zones: DataFrame) -> DataFrame:
     b = bounded_broadcast(_trimmed_boroughs(zones))
     pu = b.select(F.col("location_id").alias("pu_location_id"), F.col("borough").alias("pu_borough"))
     do = b.select(F.col("location_id").alias("do_location_id"), F.col("borough").alias("do_borough"))
-    joined = trips.join(pu, "pu_location_id", "left").join(do, "do_location_id", "left")
+    routes = trips.groupBy("pu_location_id", "do_location_id").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("amount"),
+        F.sum("trip_distance").alias("distance"), F.count("trip_distance").alias("measured"))
+    joined = routes.join(pu, "pu_location_id", "left").join(do, "do_location_id", "left")
     return joined.groupBy("pu_borough", "do_borough").agg(
-        F.count(F.lit(1)).alias("trips"),
-        _sum0("total_amount").alias("amount"),
-        F.avg("trip_distance").alias("avg_distance"),
+        F.sum("trips").alias("trips"),
+        _sum0("amount").alias("amount"),
+        F.try_divide(F.sum("distance"), F.sum("measured")).alias("avg_distance"),
     )
 
 
@@ -136,12 +140,14 @@ FROM analysed GROUP BY 1, 2
 
 def zone_revenue_rank_of(trips: DataFrame, zones: DataFrame) -> DataFrame:
     per = trips.filter(F.col("pu_location_id").isNotNull()).groupBy("year_month", "pu_location_id").agg(
-        F.count(F.lit(1)).alias("trips"), _sum0("total_amount").alias("amount")
+        F.count(F.lit(1)).alias("trips"), _sum0("total_amount").alias("amount"),
+        # Sums of doubles depend on the order of addition; cents tell true ties.
+        F.coalesce(F.sum(cents("total_amount")), F.lit(0)).alias("cents"),
     )
     b = bounded_broadcast(_trimmed_boroughs(zones).select(
         F.col("location_id").alias("pu_location_id"), F.col("borough").alias("pu_borough")))
     ranked = per.join(b, "pu_location_id", "left")
-    order = Window.partitionBy("year_month", "pu_borough").orderBy(F.desc("amount"))
+    order = Window.partitionBy("year_month", "pu_borough").orderBy(F.desc("cents"))
     return ranked.select(
         "year_month", "pu_location_id", "pu_borough", "trips", "amount",
         F.rank().over(order).alias("revenue_rank"),
@@ -155,12 +161,13 @@ def zone_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ZONE_REVENUE_RANK_SQL = ANALYSED_TRIPS_CTE + """
 , p AS (SELECT year_month, pu_location_id, count(*) AS trips,
-               coalesce(sum(total_amount), 0) AS amount
+               coalesce(sum(total_amount), 0) AS amount,
+               coalesce(sum(CAST(total_amount AS DECIMAL(18, 2))), 0) AS exact
         FROM analysed WHERE pu_location_id IS NOT NULL GROUP BY 1, 2),
 j AS (SELECT p.*, trim(z.borough) AS pu_borough
       FROM p LEFT JOIN taxi_zones z ON z.location_id = p.pu_location_id)
 SELECT year_month, pu_location_id, pu_borough, trips, amount,
-       CAST(rank() OVER (PARTITION BY year_month, pu_borough ORDER BY amount DESC) AS INTEGER)
+       CAST(rank() OVER (PARTITION BY year_month, pu_borough ORDER BY exact DESC) AS INTEGER)
          AS revenue_rank
 FROM j
 """
