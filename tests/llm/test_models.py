@@ -57,6 +57,24 @@ def test_toxicity_of_insults_within_sentences(spark, insult_model):
     assert predicted(spark, insult_model, bad + clean) == dict.fromkeys(bad, 1) | dict.fromkeys(clean, 0)
 
 
+def test_toxicity_of_altered_and_torn_words(spark, insult_model):
+    # Made-up sentences with disguised insults.
+    bad = [
+        "you idioot, go", "an iidiot", "what a mooron!", "an id iot there", "a stu pid man", "you i  d  i  o  t", "you íd1ot", "an ídiot",
+        "an i\u0301diot", "a mor on", "you i diot",
+    ]
+    clean = ["a class, a friend", "an assembly", "good food soon", "the moon", "a ss there", "as sign", "café naïve", "x  -  y  -  z"]
+    assert predicted(spark, insult_model, bad + clean) == dict.fromkeys(bad, 1) | dict.fromkeys(clean, 0)
+
+
+def test_letter_steps_follow_all_texts(spark):
+    texts = [("ab " * 5,), ("Ab-漢字 " * 3,), (None,), ("",)]
+    steps = toxicity.letter_steps(spark.createDataFrame(texts, "text string"))
+    assert np.isclose(np.exp(steps[ord("a"), ord("b")]), 8.01 / (8 + 0.01 * len(steps)))
+    assert steps[ord("b"), ord("a")] < steps[ord("b"), ord(" ")]
+    assert np.isfinite(toxicity.letter_steps(spark.createDataFrame([], "text string"))).all()
+
+
 def test_toxicity_of_long_tokens(spark, insult_model):
     # Made-up tokens without white space.
     bad = ["idio" + "o" * 80 + "t", "friend/" * 30 + "1d1ot", "friend," * 2000 + "m0r0n,friend"]
