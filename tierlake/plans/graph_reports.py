@@ -7,24 +7,31 @@ from pyspark.sql import functions as F
 
 from tierlake.operators.graph import connected_components, pagerank
 from tierlake.plans.common_sql import ANALYSED_TRIPS_CTE
+from tierlake.plans.lake import shared_dir
 from tierlake.sources.trips import analysed_trips
 
 
-def zone_nodes(trips: DataFrame) -> DataFrame:
+def zone_routes(trips: DataFrame) -> DataFrame:
+    """Trips per pickup and drop-off zone, stored so that nodes and edges come from one scan of the trips."""
+    shared_dir(trips.sparkSession)
+    return trips.groupBy("pu_location_id", "do_location_id").agg(F.count(F.lit(1)).alias("weight")).checkpoint()
+
+
+def zone_nodes(routes: DataFrame) -> DataFrame:
     """Every non-NULL pickup or drop-off zone id."""
-    ids = trips.select(F.explode(F.array("pu_location_id", "do_location_id")).alias("id"))
+    ids = routes.select(F.explode(F.array("pu_location_id", "do_location_id")).alias("id"))
     return ids.filter(F.col("id").isNotNull()).distinct()
 
 
-def zone_edges(trips: DataFrame) -> DataFrame:
-    """Trips per ordered (pickup, drop-off) pair, both ids present."""
-    both = trips.filter(F.col("pu_location_id").isNotNull() & F.col("do_location_id").isNotNull())
-    return both.groupBy(F.col("pu_location_id").alias("src"), F.col("do_location_id").alias("dst")).agg(
-        F.count(F.lit(1)).alias("weight"))
+def zone_edges(routes: DataFrame) -> DataFrame:
+    """The routes with both ids present, weighted by their trips."""
+    both = routes.filter(F.col("pu_location_id").isNotNull() & F.col("do_location_id").isNotNull())
+    return both.select(F.col("pu_location_id").alias("src"), F.col("do_location_id").alias("dst"), "weight")
 
 
 def zone_connected_components_of(trips: DataFrame) -> DataFrame:
-    cc = connected_components(zone_nodes(trips), zone_edges(trips))
+    routes = zone_routes(trips)
+    cc = connected_components(zone_nodes(routes), zone_edges(routes))
     return cc.select(F.col("id").alias("location_id"), F.col("component").alias("component_id"))
 
 
@@ -51,8 +58,9 @@ GROUP BY n.id
 
 
 def zone_flow_pagerank_of(trips: DataFrame) -> DataFrame:
-    edges = zone_edges(trips).filter(F.col("src") != F.col("dst"))
-    pr = pagerank(zone_nodes(trips), edges)
+    routes = zone_routes(trips)
+    edges = zone_edges(routes).filter(F.col("src") != F.col("dst"))
+    pr = pagerank(zone_nodes(routes), edges)
     return pr.select(F.col("id").alias("location_id"), F.col("rank").alias("pagerank"))
 
 

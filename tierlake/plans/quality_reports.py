@@ -27,6 +27,7 @@ from tierlake.plans.common_sql import (
     ANALYSED_TRIPS_CTE,
     DURATION_MINUTES_SQL,
 )
+from tierlake.plans.lake import shared_dir
 from tierlake.sources.trips import (
     ANALYSED_MONTHS,
     TRIP_LAYOUTS,
@@ -450,7 +451,9 @@ def trip_speed_outliers_of(trips: DataFrame, threshold: float = 3.0) -> DataFram
     scored = rows.filter(F.col("speed_mph").isNotNull())
     norm = scored.groupBy("pu_location_id", "hour").agg(
         F.avg("speed_mph").alias("zone_hour_mean"), F.stddev_pop("speed_mph").alias("zone_hour_std"))
-    joined = scored.join(bounded_broadcast(norm), ["pu_location_id", "hour"])
+    # Stored, so that checking its size doesn't compute it twice.
+    shared_dir(trips.sparkSession)
+    joined = scored.join(bounded_broadcast(norm.checkpoint()), ["pu_location_id", "hour"])
     z = (F.col("speed_mph") - F.col("zone_hour_mean")) / F.col("zone_hour_std")
     return joined.filter(F.col("zone_hour_std") > 0).withColumn("z", z).filter(F.abs("z") >= threshold).select(
         "year_month", "pu_location_id", "hour", "tpep_pickup_datetime", "trip_distance",
