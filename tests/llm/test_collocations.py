@@ -54,6 +54,13 @@ def test_same_as_plain_counts(spark, monkeypatch):
         assert sorted(map(tuple, found.collect())) == expected(rows(), 20, 30)
 
 
+def test_more_rows_than_one_slice(spark):
+    many = rows() * 5
+    assert len(many) > collocations.SLICE_ROWS
+    documents = spark.createDataFrame(many, SCHEMA).coalesce(1)
+    assert sorted(map(tuple, collocations.collocations(documents, least=100, first=30).collect())) == expected(many, 100, 30)
+
+
 def test_nothing_frequent(spark):
     for some in (rows()[:3], []):
         assert collocations.collocations(spark.createDataFrame(some, SCHEMA)).collect() == []

@@ -46,7 +46,8 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[WordBlock, np.ndarray, np.n
     """
     for start in range(0, len(batch), SLICE_ROWS):
         some = batch.slice(start, SLICE_ROWS)
-        texts = pc.replace_substring_regex(pc.ascii_lower(some.column("text").cast(pa.large_string()).fill_null("")), PIECE_ENDS, " . ")
+        texts = pc.replace_substring_regex(some.column("text").cast(pa.large_string()).fill_null(""), PIECE_ENDS, " . ")
+        texts = pc.ascii_lower(texts)  # only right on an array of its own, not on a cast slice
         languages = some.column("lang").dictionary_encode()
         seeds = np.array([int.from_bytes(hashlib.blake2b(x.encode(), digest_size=8).digest(), "little") for x in languages.dictionary.to_pylist()], dtype=np.uint64)
         codes = languages.indices.to_numpy()
