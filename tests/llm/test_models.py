@@ -82,6 +82,14 @@ def test_toxicity_of_long_tokens(spark, insult_model):
     assert predicted(spark, insult_model, bad + clean) == dict.fromkeys(bad, 1) | dict.fromkeys(clean, 0)
 
 
+def test_toxicity_learns_from_every_label(spark):
+    """Made-up texts: four of 9000 toxic ones hold another insult than the rest."""
+    rows = spark.range(18_000).selectExpr("id as doc_id", "case when id % 2 = 0 then 'a fine day' when id in (1, 4001, 6001, 12001) then 'you zorblat' else 'you grumph' end as text")
+    model = toxicity.train_toxicity_model(rows, rows.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic"))
+    assert {"grumph", "zorblat"} <= set(model.lexicon)
+    assert model.frequencies["grumph"] == pytest.approx(np.log(8996 / (9000 * 3 + 9000 * 2)))
+
+
 def test_toxicity_of_disguised_words(spark):
     # The insults and the texts around them are made up for this test.
     rng = random.Random(1)

@@ -22,18 +22,16 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.llm.arrow_rows import HashTable, hashes_of, per_document, plain_words, slices
 from tierlake.llm.language_id import fold
-from tierlake.llm.ordinal import fit_ordinal
-from tierlake.llm.samples import first_by_hash
 from tierlake.llm.spaced_words import gather, text_blocks
 from tierlake.llm.words import word_blocks
 
-#: Training reads at most so many labelled documents of each class, chosen by a hash of their id.
-DOCUMENTS_PER_CLASS = 4000
 LARGEST_LEXICON = 1000
 LEAST_DOCUMENTS = 3
 #: A lexicon word is at least exp(2) times as frequent in toxic documents.
@@ -215,46 +213,54 @@ def _keep_best(readings: dict[Word, Reading], word: Word, reading: Reading) -> N
         readings[word] = reading
 
 
+def _joint_fit(texts: DataFrame, lexicon: list[str]) -> tuple[list[float], float]:
+    """The weights of the lexicon words and the threshold, from ``toxic, words`` of texts of both classes.
+
+    Words that only stand beside toxic words, as in copies of one text, get their due from a joint fit.
+    """
+    found = F.sort_array(F.array_intersect("words", F.lit(lexicon))).alias("found")
+    seen = texts.groupBy("toxic", found).agg(F.count("*").cast("double").alias("n")).checkpoint()
+    vectors = CountVectorizerModel.from_vocabulary(lexicon, "found", "features").transform(seen)
+    fit = LogisticRegression(labelCol="toxic", weightCol="n", regParam=1e-5, standardization=False).fit(vectors)
+    weights = fit.coefficients.toArray().tolist()
+    # Evidence to a thousandth has few values, however many texts there are.
+    weight_of = F.map_from_arrays(F.lit(lexicon), F.lit(weights))
+    evidence = F.round(F.aggregate("found", F.lit(0.0), lambda total, word: total + weight_of[word]), 3).alias("evidence")
+    values = seen.select("toxic", evidence, F.col("n").cast("long").alias("n"))
+    highest_clean, lowest_bad = values.agg(
+        F.expr("percentile(evidence, 0.99, n) filter (where toxic = 0)"), F.expr("percentile(evidence, 0.01, n) filter (where toxic = 1)")
+    ).first()
+    # Where the classes lie apart, the middle between them serves weaker evidence best.
+    return weights, (highest_clean + lowest_bad) / 2 if highest_clean < lowest_bad else -float(fit.intercept)
+
+
 def train_toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn a lexicon and a character model from the texts of documents labelled ``toxic`` 0 or 1.
 
-    Null texts and labels are left out.  The character model is counted over
-    all texts.  The labelled sample, the lexicon and the list of known words
-    are bounded by this module's constants.
+    Null texts and labels are left out.  Every labelled document counts, once
+    if its label is repeated, and the character model is counted over all texts.
+    The sizes of the lexicon and of the list of known words are bounded by this
+    module's constants.
     """
-    marked = labels.filter("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
-    sample = F.broadcast(first_by_hash(marked, "toxic", "doc_id", DOCUMENTS_PER_CLASS))
-    texts = documents.select("doc_id", "text").filter("text is not null").join(sample, "doc_id")
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    rows = texts.select("toxic", F.explode(words).alias("word"))
+    marked = labels.filter("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic").distinct()
+    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")).alias("words")
+    texts = documents.select("doc_id", "text").filter("text is not null").join(marked, "doc_id").select("toxic", words).checkpoint()
     toxic = F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")
+    rows = texts.select("toxic", F.explode("words").alias("word"))
     counts = rows.filter("word != ''").groupBy("word").agg(F.count("*").alias("n"), toxic).checkpoint()
     total = texts.agg(F.count("*").alias("n"), toxic).first()
     clean, bad = total["n"] - total["toxic"], total["toxic"]
     ratio = F.log((F.col("toxic") + 0.5) / (bad + 1)) - F.log((F.col("n") - F.col("toxic") + 0.5) / (clean + 1))
     marks = counts.withColumn("ratio", ratio).filter((F.col("toxic") >= LEAST_DOCUMENTS) & (F.col("ratio") >= LEAST_LOG_RATIO))
     lexicon = [r["word"] for r in marks.orderBy(F.desc(F.col("toxic") * F.col("ratio")), "word").limit(LARGEST_LEXICON).collect()]
-    # Words that only stand beside toxic words, as in copies of one text, get their due from a joint fit.
-    found = F.array_intersect(words, F.array(*map(F.lit, lexicon)).cast("array<string>"))
-    seen = texts.select("toxic", found.alias("found")).collect()
-    places = {w: k for k, w in enumerate(lexicon)}
-    x = np.zeros((len(seen), len(lexicon)), dtype=np.float32)
-    for row, r in enumerate(seen):
-        x[row, [places[w] for w in r["found"]]] = 1
-    fit = fit_ordinal(x, np.array([r["toxic"] for r in seen], dtype=np.int64), 1, l2=1e-5)
-    threshold = float(fit.thresholds[0])
-    evidence, bad_ones = x @ fit.weights, np.array([r["toxic"] == 1 for r in seen], dtype=bool)
-    if bad_ones.any() and not bad_ones.all():
-        # Where the classes lie apart, the middle between them serves weaker evidence best.
-        highest_clean, lowest_bad = np.quantile(evidence[~bad_ones], 0.99), np.quantile(evidence[bad_ones], 0.01)
-        threshold = (highest_clean + lowest_bad) / 2 if highest_clean < lowest_bad else threshold
+    weights, threshold = _joint_fit(texts, lexicon) if lexicon else ([], float(np.log((clean + 0.5) / (bad + 0.5))))
 
     frequent = [(r["word"], r["n"]) for r in counts.orderBy(F.desc("n"), "word").limit(MODEL_WORDS).collect()]
     # Words with drawn out letters are disguised themselves.
     known = {w: n for w, n in frequent if not re.search(_REPEATS, w)}
     log_total = np.log(max(sum(known.values()), 1))
     frequencies = {w: float(np.log(n) - log_total) for w, n in known.items()}
-    model = ToxicityModel(dict(zip(lexicon, fit.weights.tolist())), threshold, letter_steps(documents), frequencies)
+    model = ToxicityModel(dict(zip(lexicon, weights)), threshold, letter_steps(documents), frequencies)
     model.torn = list(model.torn_insults())
     return model
 
