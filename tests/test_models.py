@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tierlake.plans import models as M
 from tierlake.plans.common_sql import ANALYSED_TRIPS_CTE, DURATION_MINUTES_SQL
@@ -75,3 +77,11 @@ def test_clusters_explain_held_out_variance(spark, sf_dir):
     within = sum(((feats[labels == i] - c) ** 2).sum() for i, c in enumerate(centers))
     total = ((feats - feats.mean(0)) ** 2).sum()
     assert within < 0.6 * total
+
+
+def test_tip_model_after_observed_metrics(spark, small_dir):
+    observed = Observation()
+    spark.range(3).observe(observed, F.count("*").alias("n")).collect()
+    assert observed.get == {"n": 3}
+    values = {r["name"]: r["value"] for r in M.tip_probability_model(spark, small_dir).collect()}
+    assert values["heldout_rows"] > 0 and 0 <= values["heldout_auc"] <= 1

@@ -17,7 +17,7 @@ import datetime as dt
 import math
 
 import numpy as np
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -148,16 +148,20 @@ def tip_probability_model_of(trips: DataFrame, zones: DataFrame) -> DataFrame:
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.0),
     ])
     model = pipe.fit(train)
-    scored = model.transform(test)
-    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
+    lr = model.stages[-1]
+    # Scored by its coefficients: the fitted model refers to its Spark session, which tasks can't take along
+    # once that session has observed metrics.
+    terms = F.zip_with(vector_to_array("features"), F.lit(lr.coefficients.toArray().tolist()), lambda x, weight: x * weight)
+    log_odds = F.aggregate(terms, F.lit(float(lr.intercept)), lambda total, term: total + term)
+    scored = PipelineModel(model.stages[:-1]).transform(test).select("label", log_odds.alias("log_odds"))
+    auc = BinaryClassificationEvaluator(rawPredictionCol="log_odds", labelCol="label", metricName="areaUnderROC").evaluate(scored)
     stats = scored.agg(
         F.count(F.lit(1)).alias("n"),
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+        F.avg(((F.col("log_odds") > 0) == (F.col("label") == 1)).cast("double")).alias("accuracy"),
         F.avg("label").alias("base_rate"),
-        F.avg(vector_to_array("probability")[1]).alias("mean_probability"),
+        F.avg(1 / (1 + F.exp(-F.col("log_odds")))).alias("mean_probability"),
     ).first()
     data.unpersist()
-    lr = model.stages[-1]
     labels = model.stages[0].labels
     names = numeric + [f"pu_service_zone={z}" for z in labels] + ["pu_service_zone=<unseen>"]
     rows = [("intercept", float(lr.intercept))]
