@@ -17,13 +17,12 @@ import datetime as dt
 import math
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StandardScalerModel, StringIndexer, VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.functions.timekeys import duration_minutes, hour_of_day, iso_weekday, wall_clock_date
@@ -136,6 +135,23 @@ def tip_features(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def tip_log_odds(lr: LogisticRegressionModel, scaler: StandardScalerModel, numeric: list[str], zones: list[str]) -> Column:
+    """The fitted log odds as plain arithmetic over the raw features.
+
+    Fitted stages can refer to their Spark session, which tasks can't take
+    along once that session has observed metrics.
+    """
+    std = scaler.std.toArray()
+    weights = np.divide(lr.coefficients.toArray(), std, out=np.zeros(len(std)), where=std != 0)
+    log_odds = F.lit(float(lr.intercept - weights @ scaler.mean.toArray()))
+    for name, weight in zip(numeric, weights):
+        log_odds += F.col(name) * float(weight)
+    of_zone = F.lit(float(weights[-1]))  # of a zone that the model never saw
+    for zone, weight in zip(zones, weights[len(numeric):]):
+        of_zone = F.when(F.col("pu_service_zone") == zone, float(weight)).otherwise(of_zone)
+    return log_odds + of_zone
+
+
 def tip_probability_model_of(trips: DataFrame, zones: DataFrame) -> DataFrame:
     data = tip_features(trips, zones).persist()  # read by every fitting and scoring step
     train, test = data.randomSplit([0.8, 0.2], seed=SEED)
@@ -149,11 +165,8 @@ def tip_probability_model_of(trips: DataFrame, zones: DataFrame) -> DataFrame:
     ])
     model = pipe.fit(train)
     lr = model.stages[-1]
-    # Scored by its coefficients: the fitted model refers to its Spark session, which tasks can't take along
-    # once that session has observed metrics.
-    terms = F.zip_with(vector_to_array("features"), F.lit(lr.coefficients.toArray().tolist()), lambda x, weight: x * weight)
-    log_odds = F.aggregate(terms, F.lit(float(lr.intercept)), lambda total, term: total + term)
-    scored = PipelineModel(model.stages[:-1]).transform(test).select("label", log_odds.alias("log_odds"))
+    labels = model.stages[0].labels
+    scored = test.select("label", tip_log_odds(lr, model.stages[-2], numeric, labels).alias("log_odds"))
     auc = BinaryClassificationEvaluator(rawPredictionCol="log_odds", labelCol="label", metricName="areaUnderROC").evaluate(scored)
     stats = scored.agg(
         F.count(F.lit(1)).alias("n"),
@@ -162,7 +175,6 @@ def tip_probability_model_of(trips: DataFrame, zones: DataFrame) -> DataFrame:
         F.avg(1 / (1 + F.exp(-F.col("log_odds")))).alias("mean_probability"),
     ).first()
     data.unpersist()
-    labels = model.stages[0].labels
     names = numeric + [f"pu_service_zone={z}" for z in labels] + ["pu_service_zone=<unseen>"]
     rows = [("intercept", float(lr.intercept))]
     rows += [(f"coef:{n}", float(c)) for n, c in zip(names, lr.coefficients.toArray())]
