@@ -158,6 +158,17 @@ def test_quarantine_split_is_exact(spark, sf_dir, tmp_path):
     assert spark.table(quarantine).filter(F.col("reason").isNull()).count() == 0
 
 
+def test_quarantine_without_rejected_rows(spark, sf_dir, tmp_path):
+    lake = fresh(spark, tmp_path)
+    rows = TripSource.from_dir(spark, sf_dir)
+    load_bronze(lake, rows, "2023-01", "2023-01")
+    clean, _ = split_quarantine(lake, lake.read(*BRONZE))
+    kept = spark.table(clean).drop("reason").checkpoint()
+    again, quarantine = split_quarantine(lake, kept)
+    assert spark.table(again).count() == kept.count() > 0
+    assert spark.table(quarantine).columns == [*kept.columns, "reason"] and spark.table(quarantine).isEmpty()
+
+
 @pytest.mark.parametrize("fmt", ["parquet", "orc", "json", "csv"])
 def test_save_modes(spark, tmp_path, fmt):
     df = spark.createDataFrame(
