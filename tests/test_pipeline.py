@@ -186,6 +186,31 @@ def test_save_modes(spark, tmp_path, fmt):
     assert multiset_equal(read_table_as(spark, path, fmt, df.schema), df)
 
 
+def test_round_trip_tells_changed_copies(spark, tmp_path, monkeypatch):
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "k int, v string")
+
+    def write_changed(rows, path, fmt, mode):
+        changed = {"orc": rows.distinct(), "json": rows.fillna("b"), "csv": rows.limit(0)}
+        write_table(changed.get(fmt, rows), path, fmt, mode)
+
+    monkeypatch.setattr("tierlake.plans.formats.write_table", write_changed)
+    out = {r.file_format: (r.row_count, r.equal_rows) for r in round_trip(df, str(tmp_path / "rt")).collect()}
+    assert out == {"parquet": (3, True), "orc": (2, False), "json": (3, False), "csv": (0, False)}
+
+
+def test_round_trip_reads_the_rows_once_for_all_formats(spark, tmp_path):
+    calls = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            calls.add(batch.num_rows)
+            yield batch
+
+    df = spark.range(10).mapInArrow(count, "id long")
+    assert round_trip(df, str(tmp_path / "rt")).filter("equal_rows").count() == 4
+    assert calls.value == 50  # once for each file format and once to compare them all
+
+
 def test_round_trip_all_formats(spark, tmp_path):
     df = spark.createDataFrame([(1, dt.datetime(2023, 5, 31, 23, 59, 59, 1)), (2, None)], "a bigint, t timestamp_ntz")
     out = round_trip(df, str(tmp_path / "rt"))
