@@ -90,6 +90,17 @@ def test_toxicity_learns_from_every_label(spark):
     assert model.frequencies["grumph"] == pytest.approx(np.log(8996 / (9000 * 3 + 9000 * 2)))
 
 
+def test_labels_meet_words_instead_of_texts(spark):
+    """Made-up texts; also with few labels, these are not broadcast."""
+    rows = spark.createDataFrame([(1, "You  idiot, you!"), (2, "Fine."), (3, None), (4, "7"), (5, "unmarked")], "doc_id long, text string")
+    marked = spark.createDataFrame([(1, 1), (2, 0), (3, 0), (4, 0)], "doc_id long, toxic int")
+    words = toxicity._labelled_words(rows, marked)
+    assert sorted(map(tuple, words.collect())) == [(0, []), (0, ["fine"]), (1, ["you", "idiot"])]
+    assert sorted(map(tuple, toxicity._labelled_words(rows, marked, ["you", "idiot"]).collect())) == [(0, []), (0, []), (1, ["idiot", "you"])]
+    plan = words._jdf.queryExecution().optimizedPlan().toString()
+    assert "split(lower(text" in plan.split("Join ")[1] and "Broadcast" not in words._jdf.queryExecution().executedPlan().toString()
+
+
 def test_toxicity_of_disguised_words(spark):
     # The insults and the texts around them are made up for this test.
     rng = random.Random(1)

@@ -213,13 +213,28 @@ def _keep_best(readings: dict[Word, Reading], word: Word, reading: Reading) -> N
         readings[word] = reading
 
 
+def _labelled_words(documents: DataFrame, marked: DataFrame, wanted: list[str] | None = None) -> DataFrame:
+    """``toxic, words`` of each labelled text: its distinct lower-case words, or just the ``wanted`` ones in order.
+
+    Only these words meet the labels, not the texts.  They travel as one
+    string, which takes less room than an array, and there may be as many
+    labels as documents, so labels are never broadcast.
+    """
+    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
+    if wanted is not None:
+        words = F.sort_array(F.array_intersect(words, F.lit(wanted)))
+    texts = documents.filter("text is not null").select("doc_id", F.array_join(words, " ").alias("words"))
+    joined = texts.join(marked.hint("shuffle_hash"), "doc_id")
+    return joined.select("toxic", F.filter(F.split("words", " "), lambda word: word != "").alias("words"))
+
+
 def _joint_fit(texts: DataFrame, lexicon: list[str]) -> tuple[list[float], float]:
     """The weights of the lexicon words and the threshold, from ``toxic, words`` of texts of both classes.
 
-    Words that only stand beside toxic words, as in copies of one text, get their due from a joint fit.
+    ``words`` are those of the lexicon that a text holds.  Words that only stand beside toxic words, as in copies of
+    one text, get their due from a joint fit.
     """
-    found = F.sort_array(F.array_intersect("words", F.lit(lexicon))).alias("found")
-    seen = texts.groupBy("toxic", found).agg(F.count("*").cast("double").alias("n")).checkpoint()
+    seen = texts.groupBy("toxic", F.col("words").alias("found")).agg(F.count("*").cast("double").alias("n")).checkpoint()
     vectors = CountVectorizerModel.from_vocabulary(lexicon, "found", "features").transform(seen)
     fit = LogisticRegression(labelCol="toxic", weightCol="n", regParam=1e-5, standardization=False).fit(vectors)
     weights = fit.coefficients.toArray().tolist()
@@ -243,17 +258,16 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityMod
     module's constants.
     """
     marked = labels.filter("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic").distinct()
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")).alias("words")
-    texts = documents.select("doc_id", "text").filter("text is not null").join(marked, "doc_id").select("toxic", words).checkpoint()
-    toxic = F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")
-    rows = texts.select("toxic", F.explode("words").alias("word"))
-    counts = rows.filter("word != ''").groupBy("word").agg(F.count("*").alias("n"), toxic).checkpoint()
-    total = texts.agg(F.count("*").alias("n"), toxic).first()
+    # Each text also counts once under the null word.
+    rows = _labelled_words(documents, marked).select("toxic", F.explode(F.array_append("words", F.lit(None))).alias("word"))
+    counts = rows.groupBy("word").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).checkpoint()
+    total = counts.filter("word is null").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
+    counts = counts.filter("word is not null")
     clean, bad = total["n"] - total["toxic"], total["toxic"]
     ratio = F.log((F.col("toxic") + 0.5) / (bad + 1)) - F.log((F.col("n") - F.col("toxic") + 0.5) / (clean + 1))
     marks = counts.withColumn("ratio", ratio).filter((F.col("toxic") >= LEAST_DOCUMENTS) & (F.col("ratio") >= LEAST_LOG_RATIO))
     lexicon = [r["word"] for r in marks.orderBy(F.desc(F.col("toxic") * F.col("ratio")), "word").limit(LARGEST_LEXICON).collect()]
-    weights, threshold = _joint_fit(texts, lexicon) if lexicon else ([], float(np.log((clean + 0.5) / (bad + 0.5))))
+    weights, threshold = _joint_fit(_labelled_words(documents, marked, lexicon), lexicon) if lexicon else ([], float(np.log((clean + 0.5) / (bad + 0.5))))
 
     frequent = [(r["word"], r["n"]) for r in counts.orderBy(F.desc("n"), "word").limit(MODEL_WORDS).collect()]
     # Words with drawn out letters are disguised themselves.
