@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.conftest import compare_with_sql, spark_rows
 from tests.edge_rows import edge_layout, edge_manifest, file_id_of
 from tierlake.plans import pipeline
-from tierlake.plans.formats import multiset_equal, read_table_as, round_trip, write_table
+from tierlake.plans.formats import multiset_equal, read_table_as, round_trip, unmatched_rows, write_table
 from tierlake.plans.lake import Lake
 from tierlake.plans.pipeline import (
     BRONZE,
@@ -261,3 +261,13 @@ def test_table_counts_and_hourly_table(spark, sf_dir, duck, tmp_path):
     compare_with_sql(pipeline.table_counts(lake), duck, pipeline.END_TO_END_RUN_SQL)
     hours = [(r.date, r.hours) for r in pipeline.serve_hourly(spark, lake).collect()]
     assert hours == sorted(hours) and len(hours) == lake.read(*pipeline.GOLD_HOURLY).count()
+
+
+def test_rows_are_dealt_before_they_are_compared(spark):
+    a = spark.createDataFrame([(1, 0.0, ["x", None]), (1, 0.0, ["x", None]), (2, None, None), (3, float("nan"), [])], "id long, amount double, tags array<string>")
+    b = spark.createDataFrame([(1, -0.0, ["x", None]), (2, None, None), (2, None, None), (3, float("nan"), [])], a.schema)
+    assert multiset_equal(a, a.repartition(3)) and not multiset_equal(a, b) and not multiset_equal(a, a.limit(3))
+    found = unmatched_rows(a, b, 5)
+    assert sorted(r.id for r in found.collect()) == [1, 2]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
